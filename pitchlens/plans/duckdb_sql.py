@@ -271,3 +271,79 @@ SELECT CAST(row_number() OVER (ORDER BY team_name COLLATE "binary") AS INTEGER)
 FROM (SELECT home_team_name AS team_name FROM mart UNION SELECT away_team_name FROM mart)
 WHERE team_name IS NOT NULL
 """)
+
+PROFILED_NUMERIC = ("goal_difference", "diff_speed", "diff_build_passing", "diff_chance_passing",
+                    "diff_chance_shooting", "diff_pressure", "diff_aggression", "diff_width",
+                    "home_team_rating", "home_team_height", "home_team_weight", "away_team_rating",
+                    "away_team_height", "away_team_weight", "rating_advantage", "height_advantage",
+                    "weight_advantage")
+
+NUMERIC_SUMMARY_SQL = over_enriched(
+    "SELECT column_name, min(value) AS min, quantile_cont(value, 0.25) AS q1, "
+    "quantile_cont(value, 0.5) AS median, avg(value) AS mean, quantile_cont(value, 0.75) AS q3, "
+    "max(value) AS max, count(*) FILTER (WHERE value IS NULL) AS nulls FROM ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS column_name, CAST({c} AS DOUBLE) AS value FROM enriched"
+                         for c in PROFILED_NUMERIC)
+    + ") GROUP BY column_name")
+
+BOX_INPUT_SQL = f"""
+    SELECT 'diff_speed' AS measure, result, diff_speed AS value FROM ({ENRICHED_SQL})
+    WHERE diff_speed IS NOT NULL
+    UNION ALL
+    SELECT 'rating_advantage', result, rating_advantage FROM ({MART_SQL})
+    WHERE rating_advantage IS NOT NULL
+"""
+
+BOX_FENCES_SQL = """
+    SELECT measure, result, count(*) AS n, quantile_cont(value, 0.25) AS q1,
+           quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3,
+           quantile_cont(value, 0.25) - 1.5 * (quantile_cont(value, 0.75) - quantile_cont(value, 0.25)) AS lo,
+           quantile_cont(value, 0.75) + 1.5 * (quantile_cont(value, 0.75) - quantile_cont(value, 0.25)) AS hi
+    FROM long GROUP BY measure, result
+"""
+
+BOXPLOT_STATS_SQL = f"""
+WITH long AS ({BOX_INPUT_SQL}), f AS ({BOX_FENCES_SQL})
+SELECT f.measure, f.result, f.n, f.q1, f.median, f.q3,
+       least(min(value) FILTER (WHERE value >= lo), f.q1) AS lower_whisker,
+       greatest(max(value) FILTER (WHERE value <= hi), f.q3) AS upper_whisker,
+       count(*) FILTER (WHERE value < lo OR value > hi) AS outliers
+FROM f JOIN long USING (measure, result)
+GROUP BY f.measure, f.result, f.n, f.q1, f.median, f.q3
+"""
+
+BOXPLOT_OUTLIERS_SQL = f"""
+WITH long AS ({BOX_INPUT_SQL}), f AS ({BOX_FENCES_SQL})
+SELECT measure, result, value FROM long JOIN f USING (measure, result)
+WHERE value < lo OR value > hi
+"""
+
+
+def correlation_sql(columns: tuple[str, ...]) -> str:
+    """Pearson matrix of ``columns`` over enriched rows complete in all of them."""
+    keep = " AND ".join(f"{c} IS NOT NULL" for c in columns)
+    parts = []
+    for i, a in enumerate(columns):
+        for j, b in enumerate(columns):
+            r = "1.0" if a == b else f"covar_pop({a}, {b}) / sqrt(var_pop({a}) * var_pop({b}))"
+            parts.append(
+                f"SELECT '{a}' AS x, '{b}' AS y, {i + 1} AS x_position, {j + 1} AS y_position, "
+                f"CASE WHEN count(*) >= 2 AND var_pop({a}) > 0 AND var_pop({b}) > 0 THEN {r} END AS r "
+                f"FROM c")
+    body = " UNION ALL ".join(parts)
+    return over_enriched(
+        f", c AS (SELECT {', '.join(f'CAST({c} AS DOUBLE) AS {c}' for c in columns)} FROM enriched "
+        f"WHERE {keep}) SELECT x, y, x_position, y_position, r, round_even(r, 2) AS r_rounded "
+        f"FROM ({body})")
+
+
+CORRELATION_MATRIX_BASE8_SQL = correlation_sql(
+    ("goal_difference", "home_win_binary", "diff_speed", "diff_pressure", "diff_aggression",
+     "diff_chance_passing", "home_team_goal", "away_team_goal"))
+
+CORRELATION_FULL9 = ("home_win_binary", "goal_difference", "rating_advantage", "height_advantage",
+                     "weight_advantage", "diff_pressure", "diff_aggression", "diff_speed",
+                     "diff_chance_passing")
+CORRELATION_MATRIX_FULL9_SQL = correlation_sql(CORRELATION_FULL9)
+CORRELATION_PAIRS_FULL9_SQL = (
+    f"SELECT * FROM ({CORRELATION_MATRIX_FULL9_SQL}) WHERE x_position <= y_position")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlens.plans import analysis as an
 from pitchlens.plans import enrichment as en
 from pitchlens.plans import summaries as su
 from pitchlens.plans.study import study_for
@@ -193,3 +194,82 @@ def filter_choices(spark: SparkSession, source_dir: str) -> DataFrame:
 def team_name_choices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sorted distinct team names over both roles in the mart."""
     return su.team_name_choices(_study(spark, source_dir).mart)
+
+
+# ---- profiles, tests and linear models --------------------------------------------------------
+
+def numeric_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Six-number summary and null count of the 17 profiled numeric columns of the enriched table."""
+    return an.enriched_numeric_summary(_study(spark, source_dir).enriched)
+
+
+def mart_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every mart column profiled by type, in long form."""
+    return an.table_profile(_study(spark, source_dir).mart)
+
+
+def boxplot_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Box-plot statistics per result: speed difference (enriched), rating advantage (mart)."""
+    st = _study(spark, source_dir)
+    return an.boxplot_stats(st.enriched, st.mart)
+
+
+def boxplot_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values outside their group's box-plot fences."""
+    st = _study(spark, source_dir)
+    return an.boxplot_outliers(st.enriched, st.mart)
+
+
+def anova_by_outcome(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-way ANOVA across results of five home-advantage measures."""
+    return an.anova_by_outcome(_study(spark, source_dir).enriched)
+
+
+def league_anova_height(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ANOVA of height advantage across results, per league of the mart."""
+    return an.league_anova_height(_study(spark, source_dir).mart)
+
+
+def correlation_matrix_base8(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pearson matrix of the eight first-round columns over complete enriched rows."""
+    return an.correlation(_study(spark, source_dir).enriched, an.CORRELATION_BASE8)
+
+
+def correlation_matrix_full9(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pearson matrix of target, goal difference and the seven features over complete enriched rows."""
+    return an.correlation(_study(spark, source_dir).enriched, an.CORRELATION_FULL9)
+
+
+def correlation_pairs_full9(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upper triangle, diagonal included, of the nine-column matrix."""
+    return an.correlation_upper(_study(spark, source_dir).enriched, an.CORRELATION_FULL9)
+
+
+def league_correlation_full9(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nine-column matrix per league of the mart."""
+    return an.league_correlation(_study(spark, source_dir).mart)
+
+
+def ols_base3_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Home-win linear probability model on pressure, aggression and speed: coefficients."""
+    return an.ols_coefficients(_study(spark, source_dir).enriched, en.BASE3)
+
+
+def ols_full7_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Home-win linear probability model on the seven features: coefficients."""
+    return an.ols_coefficients(_study(spark, source_dir).enriched, en.FULL7)
+
+
+def ols_base3_fit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goodness of fit of the three-feature model."""
+    return an.ols_fit_summary(_study(spark, source_dir).enriched, en.BASE3)
+
+
+def ols_full7_fit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goodness of fit of the seven-feature model."""
+    return an.ols_fit_summary(_study(spark, source_dir).enriched, en.FULL7)
+
+
+def league_ols_full7(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The seven-feature model fitted separately per league of the mart."""
+    return an.league_ols(_study(spark, source_dir).mart)
