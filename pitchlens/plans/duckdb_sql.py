@@ -347,3 +347,43 @@ CORRELATION_FULL9 = ("home_win_binary", "goal_difference", "rating_advantage", "
 CORRELATION_MATRIX_FULL9_SQL = correlation_sql(CORRELATION_FULL9)
 CORRELATION_PAIRS_FULL9_SQL = (
     f"SELECT * FROM ({CORRELATION_MATRIX_FULL9_SQL}) WHERE x_position <= y_position")
+
+# Slice outputs for the whole mart (every filter switched off).
+SLICE_MATCHES_SQL = MART_SQL
+
+SLICE_KPIS_SQL = over_mart(
+    "SELECT count(*) AS matches, avg(goal_difference) AS avg_goal_difference, "
+    "coalesce(CAST(round_even(avg(goal_difference), 2) + 0.0 AS VARCHAR), 'N/A') "
+    "AS avg_goal_difference_text FROM mart")
+
+SLICE_OUTCOME_DISTRIBUTION_SQL = over_mart("SELECT result, count(*) AS n FROM mart GROUP BY result")
+
+SLICE_BOXPLOT_STATS_SQL = over_mart("""
+, long AS (SELECT 'rating_advantage' AS measure, result, rating_advantage AS value FROM mart
+           WHERE rating_advantage IS NOT NULL),
+f AS (""" + BOX_FENCES_SQL + """)
+SELECT f.result, f.n, f.q1, f.median, f.q3,
+       least(min(value) FILTER (WHERE value >= lo), f.q1) AS lower_whisker,
+       greatest(max(value) FILTER (WHERE value <= hi), f.q3) AS upper_whisker,
+       count(*) FILTER (WHERE value < lo OR value > hi) AS outliers
+FROM f JOIN long USING (measure, result)
+GROUP BY f.result, f.n, f.q1, f.median, f.q3
+""")
+
+SLICE_TREND_LINE_SQL = over_mart("""
+, s AS (SELECT count(*) AS n, covar_pop(x, y) AS cxy, var_pop(x) AS vx, avg(x) AS mx, avg(y) AS my,
+               min(x) AS lo, max(x) AS hi
+        FROM (SELECT rating_advantage AS x, CAST(home_win_binary AS DOUBLE) AS y FROM mart
+              WHERE rating_advantage IS NOT NULL)
+        HAVING count(*) >= 11),
+line AS (SELECT CASE WHEN vx > 0 THEN cxy / vx END AS b, mx, my, lo, hi FROM s)
+SELECT CAST(p AS INTEGER) AS point, lo + (hi - lo) * p / 79.0 AS x,
+       (my - b * mx) + b * (lo + (hi - lo) * p / 79.0) AS fitted
+FROM line, range(80) t(p)
+""")
+
+SLICE_RATING_BINS_SQL = over_mart("""
+, b AS (SELECT CAST(floor(rating_advantage / 1.0) AS BIGINT) AS bin, home_win_binary, count(*) AS n
+        FROM mart WHERE rating_advantage IS NOT NULL GROUP BY 1, 2)
+SELECT bin, home_win_binary, n FROM b WHERE (SELECT sum(n) FROM b) >= 11
+""")

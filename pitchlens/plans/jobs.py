@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlens.plans import analysis as an
+from pitchlens.plans import dashboard as db
 from pitchlens.plans import enrichment as en
 from pitchlens.plans import summaries as su
 from pitchlens.plans.study import study_for
@@ -273,3 +274,75 @@ def ols_full7_fit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def league_ols_full7(spark: SparkSession, source_dir: str) -> DataFrame:
     """The seven-feature model fitted separately per league of the mart."""
     return an.league_ols(_study(spark, source_dir).mart)
+
+
+# ---- one slice of the mart --------------------------------------------------------------------
+# Each slice job takes the five optional filters; None, 'Todos' or 'Todas' switch one off,
+# so with no arguments the slice is the whole mart.
+
+def _slice(spark, source_dir, country, league, home_team, away_team, result) -> DataFrame:
+    return db.slice_of(_study(spark, source_dir).mart, country, league, home_team, away_team, result)
+
+
+def slice_matches(spark: SparkSession, source_dir: str, country=None, league=None, home_team=None,
+                  away_team=None, result=None) -> DataFrame:
+    """The mart rows of one slice, all 27 columns."""
+    return _slice(spark, source_dir, country, league, home_team, away_team, result)
+
+
+def slice_kpis(spark: SparkSession, source_dir: str, country=None, league=None, home_team=None,
+               away_team=None, result=None) -> DataFrame:
+    """Match count and mean goal difference of a slice."""
+    return db.kpis(_slice(spark, source_dir, country, league, home_team, away_team, result))
+
+
+def slice_outcome_distribution(spark: SparkSession, source_dir: str, country=None, league=None,
+                               home_team=None, away_team=None, result=None) -> DataFrame:
+    """Slice matches per observed result."""
+    return db.outcomes(_slice(spark, source_dir, country, league, home_team, away_team, result))
+
+
+def slice_mean_by_outcome(spark: SparkSession, source_dir: str, country=None, league=None,
+                          home_team=None, away_team=None, result=None) -> DataFrame:
+    """Mean height and weight advantage per result within a slice."""
+    return db.size_means(_slice(spark, source_dir, country, league, home_team, away_team, result))
+
+
+def slice_boxplot_stats(spark: SparkSession, source_dir: str, country=None, league=None,
+                        home_team=None, away_team=None, result=None) -> DataFrame:
+    """Box-plot statistics of rating advantage per result within a slice."""
+    return db.rating_box(_slice(spark, source_dir, country, league, home_team, away_team, result))
+
+
+def slice_ols_coefficients(spark: SparkSession, source_dir: str, country=None, league=None,
+                           home_team=None, away_team=None, result=None, features=None) -> DataFrame:
+    """Coefficients of the slice's home-win model on the chosen features."""
+    rows = _slice(spark, source_dir, country, league, home_team, away_team, result)
+    return db.coefficients(db.fit(rows, features))
+
+
+def slice_ols_fit(spark: SparkSession, source_dir: str, country=None, league=None, home_team=None,
+                  away_team=None, result=None, features=None) -> DataFrame:
+    """R² of the slice model as a number and as percentage text."""
+    rows = _slice(spark, source_dir, country, league, home_team, away_team, result)
+    return db.fit_quality(db.fit(rows, features))
+
+
+def slice_model_equation(spark: SparkSession, source_dir: str, country=None, league=None,
+                         home_team=None, away_team=None, result=None, features=None) -> DataFrame:
+    """The slice model written as one line of text."""
+    rows = _slice(spark, source_dir, country, league, home_team, away_team, result)
+    return db.equation(db.fit(rows, features))
+
+
+def slice_trend_line(spark: SparkSession, source_dir: str, country=None, league=None, home_team=None,
+                     away_team=None, result=None) -> DataFrame:
+    """Simple regression line of home win on rating advantage at 80 points."""
+    return db.trend_line(_slice(spark, source_dir, country, league, home_team, away_team, result))
+
+
+def slice_rating_bins(spark: SparkSession, source_dir: str, country=None, league=None, home_team=None,
+                      away_team=None, result=None, width: float = 1.0) -> DataFrame:
+    """Counts per rating-advantage bin and home-win value within a slice."""
+    rows = _slice(spark, source_dir, country, league, home_team, away_team, result)
+    return db.rating_bins(rows, width)
