@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from pitchlens.plans import analysis as an
 from pitchlens.plans import dashboard as db
 from pitchlens.plans import enrichment as en
+from pitchlens.plans import forests as fr
 from pitchlens.plans import summaries as su
 from pitchlens.plans.study import study_for
 from pitchlens.session import publish
 from pitchlens.sources.tables import source_shapes
+from pitchlens.operators.slices import SliceFilter, slice_rows
 
 
 def _study(spark: SparkSession, source_dir: str):
@@ -346,3 +348,44 @@ def slice_rating_bins(spark: SparkSession, source_dir: str, country=None, league
     """Counts per rating-advantage bin and home-win value within a slice."""
     rows = _slice(spark, source_dir, country, league, home_team, away_team, result)
     return db.rating_bins(rows, width)
+
+
+# ---- random forests ---------------------------------------------------------------------------
+
+def forest_base3_gini_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gini importance of the BASE3 forest fitted on complete enriched rows."""
+    return fr.gini(_study(spark, source_dir), "base3")
+
+
+def forest_base3_confusion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out confusion matrix and class errors of the BASE3 forest."""
+    return fr.holdout_confusion(_study(spark, source_dir), "base3")
+
+
+def forest_full7_gini_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gini importance of the FULL7 forest fitted on the training set."""
+    return fr.gini(_study(spark, source_dir), "full7")
+
+
+def forest_full7_confusion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out confusion matrix and class errors of the FULL7 forest."""
+    return fr.holdout_confusion(_study(spark, source_dir), "full7")
+
+
+def forest_full7_permutation_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out accuracy lost when each FULL7 feature is shuffled."""
+    return fr.holdout_permutation(_study(spark, source_dir), "full7")
+
+
+def league_forest_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The FULL7 forest fitted separately per league, ranked by Gini importance."""
+    return fr.league_importance(_study(spark, source_dir))
+
+
+def slice_forest_importance(spark: SparkSession, source_dir: str, country=None, league=None,
+                            home_team=None, away_team=None, result=None, features=None) -> DataFrame:
+    """A forest refitted on one slice and chosen features, ranked by Gini importance."""
+    st = _study(spark, source_dir)
+    flt = SliceFilter(country, league, home_team, away_team, result)
+    rows = slice_rows(fr.mart_rows_with_id(st), flt)
+    return fr.forest_importance(rows, fr.spec_for(db.menu_features(features)))
