@@ -14,10 +14,12 @@ from pitchlens.plans import analysis as an
 from pitchlens.plans import dashboard as db
 from pitchlens.plans import enrichment as en
 from pitchlens.plans import forests as fr
+from pitchlens.plans import reports as rp
 from pitchlens.plans import summaries as su
 from pitchlens.plans.study import study_for
-from pitchlens.session import publish
-from pitchlens.sources.tables import source_shapes
+from pitchlens.session import new_output_path, publish
+from pitchlens.sources.tables import TABLE_SCHEMAS, source_shapes
+from pitchlens.streaming.newest_snapshots import as_glob, current_snapshots, start_newest_snapshots
 from pitchlens.operators.slices import SliceFilter, slice_rows
 
 
@@ -389,3 +391,35 @@ def slice_forest_importance(spark: SparkSession, source_dir: str, country=None,
     flt = SliceFilter(country, league, home_team, away_team, result)
     rows = slice_rows(fr.mart_rows_with_id(st), flt)
     return fr.forest_importance(rows, fr.spec_for(db.menu_features(features)))
+
+
+# ---- streaming --------------------------------------------------------------------------------
+
+def latest_player_ratings_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Newest rating snapshot per player, maintained by a stream over player_attributes.
+
+    The stream reads the player_attributes Parquet files as they arrive, runs
+    until everything available is processed, and the current table is read
+    from the changes it wrote.
+    """
+    base = new_output_path(spark, "player_ratings_stream")
+    schema = TABLE_SCHEMAS["player_attributes"]
+    source = as_glob(f"{source_dir.rstrip('/')}/player_attributes.parquet")
+    query = start_newest_snapshots(spark, source, schema, "player_api_id",
+                                   changes=f"{base}/changes", checkpoint=f"{base}/checkpoint")
+    query.awaitTermination()
+    return current_snapshots(spark, f"{base}/changes", "player_api_id", schema)
+
+
+# ---- whole runs -------------------------------------------------------------------------------
+
+def batch_analysis_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole batch analysis written as tables; one manifest row per output."""
+    return rp.batch_analysis(_study(spark, source_dir))
+
+
+def slice_dashboard_refresh(spark: SparkSession, source_dir: str, country=None, league=None,
+                            home_team=None, away_team=None, result=None, features=None) -> DataFrame:
+    """Every dashboard output for one slice and feature list, written as tables; a manifest."""
+    flt = SliceFilter(country, league, home_team, away_team, result)
+    return rp.dashboard_refresh(_study(spark, source_dir), flt, features)
