@@ -23,15 +23,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
 def attach(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
            columns: dict[str, str], max_rows: int | None = DEFAULT_BROADCAST_ROWS,
-           how: str = "left") -> DataFrame:
+           how: str = "left", small: bool | None = None) -> DataFrame:
     """Add ``dim`` columns to ``fact`` by ``fact_key == dim_key``.
 
     ``columns`` maps each new column name to its ``dim`` column. Unmatched fact
     rows stay with nulls (a left join); a repeated dimension key repeats rows.
+    ``small`` is the outcome of a size check already made; without it the side
+    is counted here (up to ``max_rows + 1``), and ``max_rows=None`` leaves the
+    choice to the planner.
     """
     side = dim.select(F.col(dim_key).alias("_lookup_key"),
                       *[F.col(src).alias(dst) for dst, src in columns.items()])
-    if max_rows is not None:
+    if small is True:
+        side = F.broadcast(side)
+    elif small is None and max_rows is not None:
         side = bounded_broadcast(side, max_rows)
     joined = fact.join(side, fact[fact_key] == side["_lookup_key"], how)
     return joined.drop("_lookup_key")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pitchlens.functions.outcomes import home_win_binary, home_win_factor, outcome_label
 from pitchlens.operators.lineups import lineup_long, side_means
-from pitchlens.operators.lookups import attach
+from pitchlens.operators.lookups import DEFAULT_BROADCAST_ROWS, attach
 from pitchlens.operators.snapshots import newest_per_key
 from pitchlens.sources.tables import MatchSources
 
@@ -79,13 +79,20 @@ def with_outcomes(matches: DataFrame) -> DataFrame:
             }))
 
 
-def with_names(matches: DataFrame, country: DataFrame, league: DataFrame, team: DataFrame) -> DataFrame:
-    """Add country, league and both teams' long and short names, each by the match's own ids."""
-    out = attach(matches, country, "country_id", "id", {"country_name": "name"})
-    out = attach(out, league, "league_id", "id", {"league_name": "name"})
+def with_names(matches: DataFrame, country: DataFrame, league: DataFrame, team: DataFrame,
+               small: set[str] | None = None) -> DataFrame:
+    """Add country, league and both teams' long and short names, each by the match's own ids.
+
+    ``small`` names the dimension tables already checked to be broadcastable;
+    when it is None each table is checked here.
+    """
+    fits = (lambda name: name in small) if small is not None else (lambda name: None)
+    out = attach(matches, country, "country_id", "id", {"country_name": "name"}, small=fits("country"))
+    out = attach(out, league, "league_id", "id", {"league_name": "name"}, small=fits("league"))
     for role in ("home", "away"):
         out = attach(out, team, f"{role}_team_api_id", "team_api_id",
-                     {f"{role}_team_name": "team_long_name", f"{role}_team_short_name": "team_short_name"})
+                     {f"{role}_team_name": "team_long_name", f"{role}_team_short_name": "team_short_name"},
+                     small=fits("team"))
     return out
 
 
@@ -111,14 +118,15 @@ def with_tactic_differences(matches: DataFrame, team_attributes: DataFrame) -> D
     return out.withColumns(diffs).drop(*helpers)
 
 
-def player_profiles(player_attributes: DataFrame, player: DataFrame) -> DataFrame:
+def player_profiles(player_attributes: DataFrame, player: DataFrame,
+                    small_player: bool | None = None) -> DataFrame:
     """Per player with a rating snapshot: newest overall_rating plus height and weight.
 
     Players without a snapshot have no row, so they add nothing to lineup means.
     """
     ratings = latest_player_ratings(player_attributes, ["player_api_id", "overall_rating"])
     return attach(ratings, player, "player_api_id", "player_api_id",
-                  {"height": "height", "weight": "weight"})
+                  {"height": "height", "weight": "weight"}, small=small_player)
 
 
 def lineup_slots(matches: DataFrame, profiles: DataFrame, how: str = "left") -> DataFrame:
@@ -141,11 +149,12 @@ def with_advantages(df: DataFrame) -> DataFrame:
 def enrich(sources: MatchSources) -> DataFrame:
     """The enriched match table: every match, including those with failed lookups."""
     matches = sources.matches
-    profiles = player_profiles(sources.player_attributes, sources.player)
+    small = sources.small_tables(("country", "league", "team", "player"), DEFAULT_BROADCAST_ROWS)
+    profiles = player_profiles(sources.player_attributes, sources.player, "player" in small)
     core = matches.select("id", "country_id", "league_id", "season", "home_team_api_id",
                           "away_team_api_id", "home_team_goal", "away_team_goal")
     out = with_outcomes(core)
-    out = with_names(out, sources.country, sources.league, sources.team)
+    out = with_names(out, sources.country, sources.league, sources.team, small)
     out = with_tactic_differences(out, sources.team_attributes)
     out = with_lineups(out, matches, profiles)
     return out.select(*ENRICHED_COLUMNS)

@@ -87,6 +87,21 @@ class MatchSources:
             return tables[name]
         raise AttributeError(name)
 
+    def small_tables(self, names: tuple[str, ...], max_rows: int) -> set[str]:
+        """The tables among ``names`` with at most ``max_rows`` rows, checked in one Spark job.
+
+        Each count stops at ``max_rows + 1`` rows, so the check costs little even
+        when a table is large. Results are remembered per threshold.
+        """
+        known = self.__dict__.setdefault("_small", {})
+        todo = [n for n in names if (n, max_rows) not in known]
+        if todo:
+            parts = [self.tables[n].limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"))
+                     .select(F.lit(n).alias("name"), "rows") for n in todo]
+            for row in reduce(DataFrame.unionAll, parts).collect():
+                known[(row["name"], max_rows)] = row["rows"] <= max_rows
+        return {n for n in names if known[(n, max_rows)]}
+
 
 def _integral(c: Column) -> Column:
     """A floating value as a BIGINT when it is a whole number, else null."""
