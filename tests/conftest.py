@@ -1,73 +1,5 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the same input tables."""
+"""Fixtures for the test suite."""
 
-from __future__ import annotations
+from support import spark
 
-import math
-import os
-import tempfile
-from collections import Counter
-
-import duckdb
-import pytest
-from pyspark.sql import SparkSession
-
-TABLES = ("country", "league", "team", "team_attributes", "player", "player_attributes", "matches")
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def scale_dir(sf: str) -> str:
-    return os.path.join(data_root(), sf)
-
-
-@pytest.fixture(scope="session")
-def spark():
-    session = (SparkSession.builder.master("local[*]")
-               .appName("pitchlens-tests")
-               .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.sql.adaptive.enabled", "true")
-               .getOrCreate())
-    session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pitchlens-test-"))
-    yield session
-    session.stop()
-
-
-def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        r = round(v, 6)
-        return 0.0 if r == 0 else r
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of_spark(df) -> Counter:
-    return Counter(tuple(_norm(v) for v in row) for row in df.collect())
-
-
-def rows_of_sql(con, sql: str) -> Counter:
-    return Counter(tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall())
-
-
-def assert_same_rows(df, con, sql: str):
-    got, want = rows_of_spark(df), rows_of_sql(con, sql)
-    missing, extra = want - got, got - want
-    assert not missing and not extra, (
-        f"spark {sum(got.values())} rows, sql {sum(want.values())} rows; "
-        f"missing {list(missing.items())[:5]}, extra {list(extra.items())[:5]}")
+__all__ = ["spark"]
