@@ -165,3 +165,17 @@ def test_distribution_tails():
     assert f_upper_tail_value(21.0, 2.0, 6.0) == pytest.approx(1 / 512)
     assert t_two_sided_value(2.0, 1.0) == pytest.approx(1 - 2 * math.atan(2.0) / math.pi)
     assert t_two_sided_value(1.959963984540054, 1e7) == pytest.approx(0.05, rel=1e-4)
+
+
+def test_column_helpers(spark):
+    from pitchlens.operators.columns import column_types, preview_rows, select_columns
+    df = spark.createDataFrame([(1, "a", 2.0, None), (2, "b", None, 1), (3, None, 1.0, 2)],
+                               "id BIGINT, name STRING, home_x DOUBLE, home_y INT")
+    assert select_columns(df, prefix="home_").columns == ["home_x", "home_y"]
+    assert select_columns(df, numeric=True).columns == ["id", "home_x", "home_y"]
+    with pytest.raises(ValueError):
+        select_columns(df, names=["id", "missing"])
+    top = preview_rows(df, [("home_x", False)], n=2, tie_break="id").collect()
+    assert [r.id for r in top] == [1, 3]
+    assert [r.data_type for r in column_types(df).orderBy("position").collect()] == [
+        "bigint", "string", "double", "int"]
