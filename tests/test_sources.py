@@ -55,3 +55,22 @@ def test_missing_inputs_are_named_together(spark):
         load_sources(spark, folder, fmt="csv")
     assert err.value.missing == ["player", "matches"]
     assert set(err.value.missing) <= set(TABLE_NAMES)
+
+
+def test_csv_round_trip_gives_the_same_enriched_table(spark):
+    from pitchlens.plans.enrichment import enrich
+    from support import scale_dir
+
+    parquet = load_sources(spark, scale_dir("sf0.001"))
+    folder = tempfile.mkdtemp(prefix="csv-round-")
+    for name, df in parquet.tables.items():
+        # Written as plain CSV with doubled quotes; the writer must keep leading and
+        # trailing spaces, which names carry.
+        (df.coalesce(1).write.option("header", "true").option("escape", '"').option("nullValue", "NA")
+         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+         .csv(f"{folder}/{name}.csv"))
+    csv = load_sources(spark, folder, fmt="csv")
+    a, b = enrich(parquet), enrich(csv)
+    assert a.schema == b.schema
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert a.count() == parquet.matches.count()
