@@ -14,6 +14,7 @@ row per entity over all written changes.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,6 +70,11 @@ def start_newest_snapshots(spark: SparkSession, source: str, schema: T.StructTyp
 
 
 def current_snapshots(spark: SparkSession, changes: str, key: str, schema: T.StructType) -> DataFrame:
-    """The newest row per entity over every change written so far."""
-    written = spark.read.schema(schema).parquet(changes)
+    """The newest row per entity over every change written so far (empty before the first batch)."""
+    try:
+        written = spark.read.schema(schema).parquet(changes)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
     return newest_per_key(written.select(*schema.fieldNames()), key)
