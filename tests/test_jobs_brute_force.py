@@ -170,3 +170,20 @@ def test_report_manifests_match_jobs(spark):
     assert dash["kpis"] == 1 and dash["trend_line"] in (0, 80)
     assert dash["outcome_distribution"] == jobs.slice_outcome_distribution(spark, source, result="Draw").count()
     assert dash["ols_fit"] == jobs.slice_ols_fit(spark, source, result="Draw").count()
+
+
+def test_league_forests_cover_eligible_leagues(spark):
+    """Every league with 20 complete rows and both classes gets one ranked share per feature."""
+    source = scale_dir("sf0.001")
+    mart = duck(source).execute(q.MART_SQL).df()
+    complete = mart.dropna(subset=["home_win_factor", *FULL7])
+    sizes = complete.groupby(["country_name", "league_name"])["home_win_factor"].agg(["size", "nunique"])
+    eligible = {k for k, r in sizes.iterrows() if r["size"] >= 20 and r["nunique"] >= 2}
+    got = jobs.league_forest_importance(spark, source).toPandas()
+    assert list(got.columns) == ["country_name", "league_name", "feature", "importance_share", "rank"]
+    assert set(zip(got.country_name, got.league_name)) == eligible
+    for _, part in got.groupby(["country_name", "league_name"]):
+        assert sorted(part.feature) == sorted(FULL7)
+        assert sorted(part["rank"]) == list(range(1, len(FULL7) + 1))
+        assert part.importance_share.sum() == pytest.approx(1.0)
+        assert (part.importance_share >= 0).all()
