@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitchlens.operators.lookups import DEFAULT_BROADCAST_BYTES, fits_broadcast, size_aggregates
+
 L, I, D, S, TS = T.LongType(), T.IntegerType(), T.DoubleType(), T.StringType(), T.TimestampNTZType()
 
 LINEUP_SIDES = ("home", "away")
@@ -87,20 +89,24 @@ class MatchSources:
             return tables[name]
         raise AttributeError(name)
 
-    def small_tables(self, names: tuple[str, ...], max_rows: int) -> set[str]:
-        """The tables among ``names`` with at most ``max_rows`` rows, checked in one Spark job.
+    def small_tables(self, names: tuple[str, ...], max_rows: int,
+                     max_bytes: int = DEFAULT_BROADCAST_BYTES) -> set[str]:
+        """The tables among ``names`` within ``max_rows`` rows and ``max_bytes`` bytes, checked in one job.
 
         Each count stops at ``max_rows + 1`` rows, so the check costs little even
-        when a table is large. Results are remembered per threshold.
+        when a table is large. The byte bound covers the whole table, so it also
+        bounds any projection of it that is broadcast. Results are remembered per
+        pair of bounds.
         """
         known = self.__dict__.setdefault("_small", {})
-        todo = [n for n in names if (n, max_rows) not in known]
+        todo = [n for n in names if (n, max_rows, max_bytes) not in known]
         if todo:
-            parts = [self.tables[n].limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.lit(n).alias("name"), "rows") for n in todo]
+            parts = [self.tables[n].limit(max_rows + 1).agg(*size_aggregates(self.tables[n]))
+                     .select(F.lit(n).alias("name"), "rows", "bytes") for n in todo]
             for row in reduce(DataFrame.unionAll, parts).collect():
-                known[(row["name"], max_rows)] = row["rows"] <= max_rows
-        return {n for n in names if known[(n, max_rows)]}
+                known[(row["name"], max_rows, max_bytes)] = fits_broadcast(
+                    row["rows"], row["bytes"], max_rows, max_bytes)
+        return {n for n in names if known[(n, max_rows, max_bytes)]}
 
 
 def _integral(c: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pitchlens.functions.distributions import f_upper_tail_value, t_two_sided_value
 from pitchlens.operators.describe import box_statistics, box_outliers
 from pitchlens.operators.lineups import lineup_long, side_means
+from pitchlens.operators.lookups import attach, bounded_broadcast, fits_broadcast, size_aggregates
 from pitchlens.operators.quantiles import exact_quantiles
 from pitchlens.operators.ranking import global_positions
 from pitchlens.operators.regression import least_squares, fit_summary
@@ -179,3 +180,31 @@ def test_column_helpers(spark):
     assert [r.id for r in top] == [1, 3]
     assert [r.data_type for r in column_types(df).orderBy("position").collect()] == [
         "bigint", "string", "double", "int"]
+
+
+def test_size_bound_counts_widths_and_string_bytes(spark):
+    # Two BIGINT keys (8 bytes each), one DOUBLE (8), one string measured in UTF-8 bytes.
+    df = spark.createDataFrame([(1, 10, 1.5, "ab"), (2, 20, None, "ñ"), (3, 30, 2.0, None)],
+                               "k BIGINT, v BIGINT, x DOUBLE, s STRING")
+    row = df.agg(*size_aggregates(df)).first()
+    assert row["rows"] == 3
+    assert row["bytes"] == 3 * (16 + 8 + 8 + 8) + (2 + 2 + 0)
+    assert fits_broadcast(3, row["bytes"], max_rows=3, max_bytes=row["bytes"])
+    assert not fits_broadcast(3, row["bytes"], max_rows=2, max_bytes=10**9)
+    assert not fits_broadcast(3, row["bytes"], max_rows=10, max_bytes=row["bytes"] - 1)
+
+
+def test_lookup_over_the_byte_bound_is_not_broadcast(spark):
+    fact = spark.createDataFrame([(1, 1), (2, 2), (3, 9)], "id BIGINT, key BIGINT")
+    dim = spark.createDataFrame([(1, "one"), (2, "two")], "key BIGINT, name STRING")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = attach(fact, dim, "key", "key", {"name": "name"}, max_rows=10)
+        assert "BroadcastHashJoin" in big._jdf.queryExecution().executedPlan().toString()
+        side = dim.select("key", "name")
+        probe = side.agg(*size_aggregates(side)).first()
+        assert bounded_broadcast(side, 10, probe["bytes"] - 1) is side
+        assert bounded_broadcast(side, 10, probe["bytes"]) is not side
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(tuple(r) for r in big.collect()) == [(1, 1, "one"), (2, 2, "two"), (3, 9, None)]
