@@ -5,7 +5,9 @@ wanted words, and winnowing keeps, for every run with all the wanted words, the
 the least hash in it. Two copies of a passage therefore always keep a gram in common,
 wherever they stand. Each kept gram is joined with its first position in the corpus,
 ordered by document and line; the match is extended line by line both ways as far as the
-texts agree, and if it has enough words, the later copy is deleted.
+texts agree, and if it has enough words, the later copy is deleted. The first position of
+a gram need not have the longest match, so grams that occur again are also compared by the
+whole runs in which they were the least: no repeated run with the wanted words is missed.
 
 A gram carries the few lines around it, so matches are extended without reading any text
 again. A passage that a third of all documents share costs one row per copy.
@@ -31,7 +33,7 @@ from pitchlens.session import publish
 MIN_WORDS = 50
 GRAM = ("doc long, mark long, gram long, first int, last int, before array<long>, after array<long>, "
         "words_before array<int>, words_after array<int>, words int, lines_before array<int>, "
-        "lines_after array<int>")
+        "lines_after array<int>, runs array<struct<hash:long,from:int,to:int>>")
 
 
 def run_ends(words: np.ndarray, least: int) -> np.ndarray:
@@ -41,21 +43,25 @@ def run_ends(words: np.ndarray, least: int) -> np.ndarray:
     return np.where(ends <= len(words), ends, -1)
 
 
-def fingerprints(hashes: np.ndarray, words: np.ndarray, least: int) -> list[tuple[int, int, int]]:
-    """(hash, first line, end) of the grams that winnowing keeps."""
+def fingerprints(hashes: np.ndarray, words: np.ndarray, least: int) -> list[tuple[int, int, int, list]]:
+    """(hash, first line, end) of the grams that winnowing keeps, and (hash, first line, end) of their runs."""
     half, full = run_ends(words, -(-least // 2)), run_ends(words, least)
     grams = np.zeros(len(hashes), np.uint64)
     powers = np.cumprod(np.full(len(hashes) + 1, BASE), dtype=np.uint64)
+
+    def content(a: int, b: int) -> np.uint64:
+        return (hashes[a:b] * powers[:b - a]).sum()
+
     for i in np.flatnonzero(half >= 0):
-        part = hashes[i:half[i]]
-        grams[i] = (part * powers[:len(part)]).sum()
+        grams[i] = content(i, half[i])
     grams = mixed(grams)
-    kept = set()
+    kept: dict[int, list] = {}
+    reach = int(np.count_nonzero(half >= 0))  # only the last lines have no gram
     for i in np.flatnonzero(full >= 0):
-        inside = int(np.searchsorted(half[i:], full[i], "right")) if (half[i:] >= 0).all() else int(
-            np.count_nonzero((half[i:] >= 0) & (half[i:] <= full[i])))
-        kept.add(int(i) + int(grams[i:i + inside].argmin()))
-    return [(int(grams[i]), i, int(half[i])) for i in sorted(kept)]
+        inside = int(np.searchsorted(half[i:reach], full[i], "right"))
+        best = int(i) + int(grams[i:i + inside].argmin())
+        kept.setdefault(best, []).append((int(content(i, full[i])) - 2 ** 63, int(i), int(full[i])))
+    return [(int(grams[i]), i, int(half[i]), runs) for i, runs in sorted(kept.items())]
 
 
 def kept_grams(df: DataFrame, key: str, text: str, least: int) -> DataFrame:
@@ -71,13 +77,14 @@ def kept_grams(df: DataFrame, key: str, text: str, least: int) -> DataFrame:
                 hashes = np.array([xxh3_64_intdigest(x.encode("utf-8", "replace")) for _, x in lines], np.uint64)
                 signed = hashes.view(np.int64)
                 total = np.concatenate([[0], np.cumsum(words)])
-                for gram, a, b in fingerprints(hashes, words, least):
+                for gram, a, b, runs in fingerprints(hashes, words, least):
                     # Lines on both sides, up to the wanted number of words.
                     low = max(int(np.searchsorted(total, total[a] - least, "right")) - 1, 0)
                     high = min(int(np.searchsorted(total, total[b] + least, "left")), len(words))
                     rows.append((doc, mark, gram - 2 ** 63, int(at[a]), int(at[b - 1]),
                                  signed[low:a][::-1], signed[b:high], words[low:a][::-1], words[b:high],
-                                 int(words[a:b].sum()), at[low:a][::-1], at[b:high]))
+                                 int(words[a:b].sum()), at[low:a][::-1], at[b:high],
+                                 [{"hash": h, "from": int(at[x]), "to": int(at[y - 1])} for h, x, y in runs]))
             columns = list(zip(*rows, strict=True)) if rows else [[] for _ in schema]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
@@ -85,7 +92,8 @@ def kept_grams(df: DataFrame, key: str, text: str, least: int) -> DataFrame:
     longs, ints = pa.list_(pa.int64()), pa.list_(pa.int32())
     schema = pa.schema([("doc", pa.int64()), ("mark", pa.int64()), ("gram", pa.int64()), ("first", pa.int32()),
                         ("last", pa.int32()), ("before", longs), ("after", longs), ("words_before", ints),
-                        ("words_after", ints), ("words", pa.int32()), ("lines_before", ints), ("lines_after", ints)])
+                        ("words_after", ints), ("words", pa.int32()), ("lines_before", ints), ("lines_after", ints),
+                        ("runs", pa.list_(pa.struct([("hash", pa.int64()), ("from", pa.int32()), ("to", pa.int32())])))])
     return df.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"),
                      F.xxhash64(text).alias("mark")).mapInArrow(grams, GRAM)
 
@@ -118,10 +126,16 @@ def repeated_runs(df: DataFrame, key: str = "doc_id", text: str = "text", least:
     def end(lines: str, n: str, own: str) -> Column:
         return F.when(F.col(n) > 0, F.get(lines, F.col(n) - 1)).otherwise(F.col(own))
 
-    runs = met.where(F.col("words") + total("words_before", "up") + total("words_after", "down") >= least)
-    return runs.groupBy("doc", "mark").agg(F.array_sort(F.collect_set(F.struct(
-        end("lines_before", "up", "first").alias("from"), end("lines_after", "down", "last").alias("to"),
-        F.col("o.doc").alias("first_doc")))).alias("runs"))
+    extended = met.where(F.col("words") + total("words_before", "up") + total("words_after", "down") >= least).select(
+        "doc", "mark", end("lines_before", "up", "first").alias("from"),
+        end("lines_after", "down", "last").alias("to"), F.col("o.doc").alias("first_doc"))
+    runs = met.select("doc", "mark", F.explode("runs").alias("r")).select("doc", "mark", "r.*")
+    earliest = (runs.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "mark", "from")).alias("e"))
+                .where("n > 1").drop("n"))
+    again = runs.join(earliest, "hash").where(F.struct("doc", "mark", "from") != F.col("e")).select(
+        "doc", "mark", "from", "to", F.col("e.doc").alias("first_doc"))
+    return extended.union(again).groupBy("doc", "mark").agg(
+        F.array_sort(F.collect_set(F.struct("from", "to", "first_doc"))).alias("runs"))
 
 
 def without_repeated_runs(df: DataFrame, key: str = "doc_id", text: str = "text", into: str = "runs",
