@@ -52,7 +52,7 @@ def fits_broadcast(rows: int, size: int, max_rows: int = DEFAULT_BROADCAST_ROWS,
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                       max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """``broadcast(df)`` when ``df`` is within both bounds, else ``df`` unchanged."""
-    probe = df.limit(max_rows + 1).agg(*size_aggregates(df)).first()
+    probe = df.agg(*size_aggregates(df)).first()
     if fits_broadcast(probe["rows"], probe["bytes"], max_rows, max_bytes):
         return F.broadcast(df)
     return df
@@ -66,7 +66,7 @@ def attach(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     ``columns`` maps each new column name to its ``dim`` column. Unmatched fact
     rows stay with nulls (a left join); a repeated dimension key repeats rows.
     ``small`` is the outcome of a size check already made; without it the side
-    is counted here (up to ``max_rows + 1``), and ``max_rows=None`` leaves the
+    is counted here, and ``max_rows=None`` leaves the
     choice to the planner.
     """
     side = dim.select(F.col(dim_key).alias("_lookup_key"),

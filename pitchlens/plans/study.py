@@ -10,7 +10,7 @@ precomputed mart.
 from __future__ import annotations
 
 from functools import cached_property
-from threading import Lock
+from threading import Lock, RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,15 +26,20 @@ class MatchStudy:
         self.source_dir = source_dir
         self.fmt = fmt
         self.file_names = file_names
+        self._publishing = RLock()
+        self._enriched: DataFrame | None = None
 
     @cached_property
     def sources(self) -> MatchSources:
         return load_sources(self.spark, self.source_dir, self.fmt, self.file_names)
 
-    @cached_property
+    @property
     def enriched(self) -> DataFrame:
-        """The enriched match table, written once and read back."""
-        return publish(enrichment.enrich(self.sources), self.spark, "enriched")
+        """The enriched match table, written once and read back, also when outputs ask for it in parallel."""
+        with self._publishing:
+            if self._enriched is None:
+                self._enriched = publish(enrichment.enrich(self.sources), self.spark, "enriched")
+            return self._enriched
 
     @property
     def mart(self) -> DataFrame:
@@ -45,17 +50,32 @@ class MatchStudy:
         return enrichment.training_set(self.mart)
 
 
-_STUDIES: dict[tuple[str, str, str], MatchStudy] = {}
+_STUDIES: dict[tuple[str, str, str], tuple[frozenset, MatchStudy]] = {}
 _LOCK = Lock()
 
 
+def input_files(spark: SparkSession, source_dir: str) -> frozenset[tuple[str, int, int]]:
+    """Path, size and modification time of every file under ``source_dir``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(source_dir)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    if store.exists(path):
+        files = store.listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return frozenset(found)
+
+
 def study_for(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> MatchStudy:
-    """The session's study of ``source_dir``, created on first use."""
+    """The session's study of ``source_dir``, created on first use and whenever its files have changed."""
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), fmt)
+    files = input_files(spark, source_dir)
     with _LOCK:
-        if key not in _STUDIES:
-            _STUDIES[key] = MatchStudy(spark, source_dir, fmt)
-        return _STUDIES[key]
+        known = _STUDIES.get(key)
+        if known is None or known[0] != files:
+            known = _STUDIES[key] = files, MatchStudy(spark, source_dir, fmt)
+        return known[1]
 
 
 def forget_studies() -> None:

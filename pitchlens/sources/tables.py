@@ -93,15 +93,14 @@ class MatchSources:
                      max_bytes: int = DEFAULT_BROADCAST_BYTES) -> set[str]:
         """The tables among ``names`` within ``max_rows`` rows and ``max_bytes`` bytes, checked in one job.
 
-        Each count stops at ``max_rows + 1`` rows, so the check costs little even
-        when a table is large. The byte bound covers the whole table, so it also
+        Every task measures its own part of a table. The byte bound covers the whole table, so it also
         bounds any projection of it that is broadcast. Results are remembered per
         pair of bounds.
         """
         known = self.__dict__.setdefault("_small", {})
         todo = [n for n in names if (n, max_rows, max_bytes) not in known]
         if todo:
-            parts = [self.tables[n].limit(max_rows + 1).agg(*size_aggregates(self.tables[n]))
+            parts = [self.tables[n].agg(*size_aggregates(self.tables[n]))
                      .select(F.lit(n).alias("name"), "rows", "bytes") for n in todo]
             for row in reduce(DataFrame.unionAll, parts).collect():
                 known[(row["name"], max_rows, max_bytes)] = fits_broadcast(
@@ -123,7 +122,7 @@ def conform(value: Column, source: T.DataType, target: T.DataType) -> Column:
     if isinstance(source, T.StringType):
         text = F.when(F.trim(value) == "", F.lit(None)).otherwise(F.trim(value))
         if isinstance(target, T.StringType):
-            return F.when(F.trim(value) == "", F.lit(None).cast(S)).otherwise(value)
+            return value
         if isinstance(target, (T.LongType, T.IntegerType)):
             exact = text.try_cast(T.DecimalType(38, 6))
             return F.when(exact == F.floor(exact), exact.try_cast(target))
@@ -151,7 +150,8 @@ def _read(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     return reader.load(path)
 
 
-def _bind(name: str, raw: DataFrame) -> DataFrame:
+def _bind(name: str, raw: DataFrame, blank_is_null: bool = False) -> DataFrame:
+    """The declared columns of a table. Text stays as stored, but a blank CSV field is a missing one."""
     schema = TABLE_SCHEMAS[name]
     present = {f.name: f.dataType for f in raw.schema.fields}
     absent = [c for c in REQUIRED_COLUMNS[name] if c not in present]
@@ -160,7 +160,10 @@ def _bind(name: str, raw: DataFrame) -> DataFrame:
     columns = []
     for fld in schema.fields:
         if fld.name in present:
-            columns.append(conform(F.col(f"`{fld.name}`"), present[fld.name], fld.dataType).alias(fld.name))
+            value = F.col(f"`{fld.name}`")
+            if blank_is_null:
+                value = F.when(F.trim(value) != "", value)
+            columns.append(conform(value, present[fld.name], fld.dataType).alias(fld.name))
         else:
             columns.append(F.lit(None).cast(fld.dataType).alias(fld.name))
     return raw.select(*columns)
@@ -189,7 +192,7 @@ def load_sources(spark: SparkSession, root: str, fmt: str = "parquet",
     if missing:
         raise MissingSourcesError(missing, base)
     return MatchSources(
-        tables={name: _bind(name, df) for name, df in raw.items()},
+        tables={name: _bind(name, df, fmt == "csv") for name, df in raw.items()},
         source_columns={name: len(df.columns) for name, df in raw.items()},
     )
 
