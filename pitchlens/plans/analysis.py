@@ -74,14 +74,14 @@ def boxplot_outliers(enriched: DataFrame, mart: DataFrame) -> DataFrame:
 
 
 def anova_by_outcome(enriched: DataFrame) -> DataFrame:
-    long = long_values(enriched, ANOVA_MEASURES, ("result",), "measure", keep_nulls=False)
+    long = long_values(enriched, ANOVA_MEASURES, ("result",), "measure")
     out = one_way_anova(long, ("measure",))
     return out.select("measure", "n", "df_between", "df_within", "ss_between", "ss_within",
                       "ms_between", "ms_within", "f_value", "p_value")
 
 
 def league_anova_height(mart: DataFrame) -> DataFrame:
-    long = mart.select(*LEAGUE, "result", F.col("height_advantage").alias("value"))
+    long = mart.select(*LEAGUE, "result", F.col("height_advantage").alias("value")).where("value IS NOT NULL")
     return one_way_anova(long, LEAGUE).select(*LEAGUE, "n", "groups", "ss_between", "ss_within",
                                               "f_value", "p_value")
 

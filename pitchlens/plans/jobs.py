@@ -2,7 +2,7 @@
 
 Every job reads the seven input tables (or the enriched table derived from
 them) through the session's :class:`~pitchlens.plans.study.MatchStudy` and
-returns a DataFrame; nothing is collected to the driver.
+returns a DataFrame. Only small results, such as a model's terms, come to the driver.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pitchlens.operators.slices import SliceFilter, slice_rows
 from pitchlens.plans import analysis as an
 from pitchlens.plans import dashboard as db
 from pitchlens.plans import enrichment as en
+from pitchlens.plans import forecasts as fc
 from pitchlens.plans import forests as fr
 from pitchlens.plans import reports as rp
 from pitchlens.plans import summaries as su
@@ -280,6 +281,29 @@ def league_ols_full7(spark: SparkSession, source_dir: str) -> DataFrame:
     return an.league_ols(_study(spark, source_dir).mart)
 
 
+# ---- forecasts and drivers --------------------------------------------------------------------
+
+def enrich_matches_at_kickoff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Home win and seven features per match, from snapshots dated before the match only."""
+    rows = fc.features_at_kickoff(_study(spark, source_dir).sources)
+    return rows.select("id", "season", "home_win_binary", *en.FULL7)
+
+
+def home_win_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Errors of forecasting each season's home wins with a model of all earlier seasons."""
+    return fc.season_backtest(fc.features_at_kickoff(_study(spark, source_dir).sources).where(fc.played()))
+
+
+def score_unplayed_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance of a home win for every match that has no score yet."""
+    return fc.unplayed_chances(_study(spark, source_dir).enriched)
+
+
+def goal_difference_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each difference in playing style goes with the goal difference, alone and together."""
+    return fc.goal_difference_drivers(_study(spark, source_dir).enriched)
+
+
 # ---- one slice of the mart --------------------------------------------------------------------
 # Each slice job takes the five optional filters; None, 'Todos' or 'Todas' switch one off,
 # so with no arguments the slice is the whole mart.

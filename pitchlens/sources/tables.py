@@ -144,8 +144,9 @@ def _read(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     if fmt == "csv":
         # Every field is read as text and cast by name afterwards: a supplied CSV
         # schema would bind by position, and inferred types would turn 673.0 ids into
-        # doubles. Doubled quotes escape quotes inside quoted fields.
-        reader = reader.options(header="true", inferSchema="false", nullValue="NA",
+        # doubles. Doubled quotes escape quotes inside quoted fields, which may hold line
+        # breaks; a file is then read by one task, so large tables should come in several.
+        reader = reader.options(header="true", inferSchema="false", nullValue="NA", multiLine="true",
                                 escape='"', mode="PERMISSIVE")
     return reader.load(path)
 
