@@ -31,6 +31,7 @@ from pitchlens.llm.hashing import BASE, mixed
 from pitchlens.session import publish
 
 MIN_WORDS = 50
+INVERSE = np.uint64(pow(int(BASE), -1, 2 ** 64))
 GRAM = ("doc long, mark long, gram long, first int, last int, before array<long>, after array<long>, "
         "words_before array<int>, words_after array<int>, words int, lines_before array<int>, "
         "lines_after array<int>, runs array<struct<hash:long,from:int,to:int>>")
@@ -46,22 +47,24 @@ def run_ends(words: np.ndarray, least: int) -> np.ndarray:
 def fingerprints(hashes: np.ndarray, words: np.ndarray, least: int) -> list[tuple[int, int, int, list]]:
     """(hash, first line, end) of the grams that winnowing keeps, and (hash, first line, end) of their runs."""
     half, full = run_ends(words, -(-least // 2)), run_ends(words, least)
-    grams = np.zeros(len(hashes), np.uint64)
-    powers = np.cumprod(np.full(len(hashes) + 1, BASE), dtype=np.uint64)
+    powers = np.cumprod(np.full(len(hashes), BASE), dtype=np.uint64)
+    shifts = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(len(hashes), INVERSE)]), dtype=np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers, dtype=np.uint64)])
 
-    def content(a: int, b: int) -> np.uint64:
-        return (hashes[a:b] * powers[:b - a]).sum()
+    def contents(first: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of runs: a polynomial over their lines' hashes, the same wherever a run stands."""
+        return (sums[ends] - sums[first]) * shifts[first]
 
-    for i in np.flatnonzero(half >= 0):
-        grams[i] = content(i, half[i])
-    grams = mixed(grams)
-    kept: dict[int, list] = {}
     reach = int(np.count_nonzero(half >= 0))  # only the last lines have no gram
-    for i in np.flatnonzero(full >= 0):
-        inside = int(np.searchsorted(half[i:reach], full[i], "right"))
-        best = int(i) + int(grams[i:i + inside].argmin())
-        kept.setdefault(best, []).append((int(content(i, full[i])) - 2 ** 63, int(i), int(full[i])))
-    return [(int(grams[i]), i, int(half[i]), runs) for i, runs in sorted(kept.items())]
+    grams = mixed(contents(np.arange(reach), half[:reach]))
+    starts = np.flatnonzero(full >= 0)
+    runs = contents(starts, full[starts]).tolist()
+    inside = np.searchsorted(half[:reach], full[starts], "right").tolist()
+    kept: dict[int, list] = {}
+    for i, stop, end, run in zip(starts.tolist(), inside, full[starts].tolist(), runs, strict=True):
+        best = i + int(grams[i:stop].argmin())
+        kept.setdefault(best, []).append((run - 2 ** 63, i, end))
+    return [(int(grams[i]), i, int(half[i]), found) for i, found in sorted(kept.items())]
 
 
 def kept_grams(df: DataFrame, key: str, text: str, least: int) -> DataFrame:
@@ -70,10 +73,10 @@ def kept_grams(df: DataFrame, key: str, text: str, least: int) -> DataFrame:
             rows = []
             for doc, body, mark in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 lines = [(n, x) for n, x in enumerate(map(str.strip, (body or "").split("\n"))) if x]
-                if not lines:
+                words = np.array([len(x.split()) for _, x in lines], np.int64)
+                if words.sum() < least:  # too short for any run
                     continue
                 at = np.array([n for n, _ in lines])
-                words = np.array([len(x.split()) for _, x in lines])
                 hashes = np.array([xxh3_64_intdigest(x.encode("utf-8", "replace")) for _, x in lines], np.uint64)
                 signed = hashes.view(np.int64)
                 total = np.concatenate([[0], np.cumsum(words)])
