@@ -5,18 +5,22 @@ ignored); rows of that day tie and the smallest load order (``seq``) wins.
 Undated rows count only when the entity has no dated row. Missing measures in
 the winning row stay missing; they are not filled from older rows.
 
-The choice is one ``max_by`` aggregate over a composite ordering key. Its
+The choice is made by ``max_by`` aggregates over one ordering key. Their
 partial aggregation keeps one row per entity in every map task before the
 shuffle, so an entity holding a large share of all rows costs no more shuffle
-than any other, and exact repeated rows cannot change the winner.
+than any other, and exact repeated rows cannot change the winner. When only
+fixed-width columns are wanted, the key is a single number and the aggregate
+hashes instead of sorting the history.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _NO_DAY = "0001-01-01"
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def snapshot_day(ts: Column) -> Column:
@@ -33,10 +37,24 @@ def newest_rank(date_col: str = "date", order_col: str = "seq") -> Column:
     )
 
 
+def newest_number(date_col: str = "date", order_col: str = "seq") -> Column:
+    """The order of :func:`newest_rank` as one decimal: the day, then the load order backwards.
+
+    Undated rows get a day before every other; rows without a load order come last in their day.
+    """
+    day = F.coalesce(F.unix_date(snapshot_day(F.col(date_col))), F.lit(-10 ** 9)).cast("decimal(10,0)")
+    load = F.coalesce(F.col(order_col).cast("decimal(19,0)"), F.lit(2 ** 63 - 1).cast("decimal(19,0)"))
+    return day * F.lit("1" + "0" * 19).cast("decimal(20,0)") - load
+
+
 def newest_per_key(history: DataFrame, key: str, date_col: str = "date", order_col: str = "seq",
                    columns: list[str] | None = None) -> DataFrame:
     """One row per ``key``: the whole newest snapshot row (or the chosen ``columns`` of it)."""
     keep = [c for c in (columns or history.columns) if c != key]
+    if keep and all(isinstance(history.schema[c].dataType, _FIXED_WIDTH) for c in keep):
+        newest = history.withColumn("_newest", newest_number(date_col, order_col)).groupBy(key).agg(
+            *[F.max_by(c, "_newest").alias(c) for c in keep])
+        return newest.select(*dict.fromkeys([*([] if columns and key in columns else [key]), *(columns or history.columns)]))
     row = F.struct(*[F.col(c) for c in keep]) if keep else F.struct(F.lit(None).alias("_"))
     newest = history.groupBy(key).agg(F.max_by(row, newest_rank(date_col, order_col)).alias("_row"))
     ordered = [c for c in (columns or history.columns)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,9 @@ from pitchlens.operators.describe import box_outliers, box_statistics, long_valu
 from pitchlens.operators.grouped import level_counts
 from pitchlens.operators.regression import coefficient_table, fit_summary, least_squares
 from pitchlens.operators.stats import correlation_matrix, one_way_anova, with_rounded_r
-from pitchlens.plans.enrichment import FULL7, LINEUP_COLUMNS, TACTIC_DIFFERENCES
+from pitchlens.plans.enrichment import (ENRICHED_COLUMNS, FULL7, LINEUP_COLUMNS, MART_COLUMNS, MART_KEYS,
+                                        TACTIC_DIFFERENCES, TRAINING_COLUMNS)
+from pitchlens.plans.summaries import table_shapes
 
 PROFILED_NUMERIC = ("goal_difference", *TACTIC_DIFFERENCES, *LINEUP_COLUMNS,
                     "rating_advantage", "height_advantage", "weight_advantage")
@@ -30,6 +33,17 @@ def enriched_numeric_summary(enriched: DataFrame) -> DataFrame:
     return numeric_summary(enriched, PROFILED_NUMERIC)
 
 
+def table_shape(enriched: DataFrame) -> DataFrame:
+    """Rows, column count and column names of the enriched table, the mart and the training set."""
+    known = reduce(and_, [F.col(c).isNotNull() for c in MART_KEYS])
+    complete = reduce(and_, [F.col(c).isNotNull() for c in TRAINING_COLUMNS], known)
+    return table_shapes(enriched, {
+        "enriched": (ENRICHED_COLUMNS, F.lit(True)),
+        "mart": (MART_COLUMNS, known),
+        "training": (TRAINING_COLUMNS, complete),
+    })
+
+
 def table_profile(df: DataFrame, levels: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """(column_name, statistic, value) for every column, by type.
 

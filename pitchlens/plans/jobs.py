@@ -8,7 +8,6 @@ returns a DataFrame. Only small results, such as a model's terms, come to the dr
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitchlens.operators.slices import SliceFilter, slice_rows
 from pitchlens.plans import analysis as an
@@ -167,17 +166,7 @@ def home_team_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def table_shape(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, column count and column names of the enriched table, the mart and the training set."""
-    known = F.lit(True)
-    for c in en.MART_KEYS:
-        known = known & F.col(c).isNotNull()
-    complete = known
-    for c in en.TRAINING_COLUMNS:
-        complete = complete & F.col(c).isNotNull()
-    return su.table_shapes(_study(spark, source_dir).enriched, {
-        "enriched": (en.ENRICHED_COLUMNS, F.lit(True)),
-        "mart": (en.MART_COLUMNS, known),
-        "training": (en.TRAINING_COLUMNS, complete),
-    })
+    return an.table_shape(_study(spark, source_dir).enriched)
 
 
 def mean_by_outcome(spark: SparkSession, source_dir: str) -> DataFrame:

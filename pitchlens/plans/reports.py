@@ -17,10 +17,11 @@ from pitchlens.operators.slices import SliceFilter, slice_rows
 from pitchlens.plans import analysis as an
 from pitchlens.plans import dashboard as db
 from pitchlens.plans import enrichment as en
+from pitchlens.plans import forecasts as fc
 from pitchlens.plans import forests as fr
 from pitchlens.plans import summaries as su
 from pitchlens.plans.study import MatchStudy
-from pitchlens.session import new_output_path
+from pitchlens.session import new_output_path, publish
 from pitchlens.sources.tables import source_shapes
 
 CONCURRENT_WRITES = 4
@@ -52,6 +53,7 @@ def batch_outputs(study: MatchStudy) -> dict[str, Callable[[], DataFrame]]:
         "mart": m,
         "training": lambda: study.training,
         "mart_exclusions": lambda: en.mart_exclusions(e()),
+        "table_shape": lambda: an.table_shape(e()),
         "outcome_level_counts": lambda: su.outcome_level_counts(e()),
         "outcome_distribution": lambda: su.outcome_distribution(e()),
         "numeric_summary": lambda: an.enriched_numeric_summary(e()),
@@ -64,6 +66,8 @@ def batch_outputs(study: MatchStudy) -> dict[str, Callable[[], DataFrame]]:
         "anova_by_outcome": lambda: an.anova_by_outcome(e()),
         "correlation_base8": lambda: an.correlation(e(), an.CORRELATION_BASE8),
         "correlation_full9": lambda: an.correlation(e(), an.CORRELATION_FULL9),
+        "correlation_pairs_full9": lambda: an.correlation_upper(e(), an.CORRELATION_FULL9),
+        "goal_difference_drivers": lambda: fc.goal_difference_drivers(e()),
         "ols_base3_coefficients": lambda: an.ols_coefficients(e(), en.BASE3),
         "ols_base3_fit_summary": lambda: an.ols_fit_summary(e(), en.BASE3),
         "ols_full7_coefficients": lambda: an.ols_coefficients(e(), en.FULL7),
@@ -87,15 +91,15 @@ def dashboard_outputs(study: MatchStudy, flt: SliceFilter,
                       features: tuple[str, ...] | None = None) -> dict[str, Callable[[], DataFrame]]:
     rows = lambda: slice_rows(study.mart, flt)
     chosen = db.menu_features(features)
-    fitted = lambda: db.fit(rows(), chosen)
+    fitted = publish(db.fit(rows(), chosen), study.spark, "slice-model")  # three outputs read it
     return {
         "kpis": lambda: db.kpis(rows()),
         "outcome_distribution": lambda: db.outcomes(rows()),
         "mean_by_outcome": lambda: db.size_means(rows()),
         "boxplot_stats": lambda: db.rating_box(rows()),
-        "ols_coefficients": lambda: db.coefficients(fitted()),
-        "ols_fit": lambda: db.fit_quality(fitted()),
-        "model_equation": lambda: db.equation(fitted()),
+        "ols_coefficients": lambda: db.coefficients(fitted),
+        "ols_fit": lambda: db.fit_quality(fitted),
+        "model_equation": lambda: db.equation(fitted),
         "trend_line": lambda: db.trend_line(rows()),
         "rating_bins": lambda: db.rating_bins(rows()),
         "forest_importance": lambda: fr.forest_importance(

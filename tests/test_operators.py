@@ -208,3 +208,28 @@ def test_lookup_over_the_byte_bound_is_not_broadcast(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert sorted(tuple(r) for r in big.collect()) == [(1, 1, "one"), (2, 2, "two"), (3, 9, None)]
+
+
+def test_newest_row_is_the_same_with_and_without_text(spark):
+    rows = [(1, 5, "2020-01-02 08:00:00", 1.0), (1, 4, "2020-01-02 23:00:00", None), (1, 9, "2020-01-01 00:00:00", 3.0),
+            (2, 7, None, 4.0), (2, 6, None, 5.0), (3, 1, None, 6.0), (3, 8, "1950-01-01 00:00:00", 7.0),
+            (None, 2, "2020-01-01 00:00:00", 8.0)]
+    history = spark.createDataFrame(rows, "k INT, seq LONG, day STRING, v DOUBLE").selectExpr(
+        "k", "seq", "CAST(day AS TIMESTAMP_NTZ) date", "v", "'x' note")
+    numbers = newest_per_key(history, "k", columns=["k", "seq", "v"])
+    assert sorted(map(tuple, numbers.collect()), key=str) == sorted(
+        [(1, 4, None), (2, 6, 5.0), (3, 8, 7.0), (None, 2, 8.0)], key=str)
+    whole = newest_per_key(history, "k").select("k", "seq", "v")
+    assert sorted(map(tuple, whole.collect()), key=str) == sorted(map(tuple, numbers.collect()), key=str)
+    plan = numbers._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_measures_without_values_keep_their_rows(spark):
+    from pitchlens.operators.describe import numeric_summary
+    long = spark.createDataFrame([("m", "a", None), ("m", "b", None)], "measure STRING, result STRING, value DOUBLE")
+    row = one_way_anova(long, ("measure",)).first()
+    assert (row.n, row.groups, row.f_value, row.p_value) == (0, 0, None, None)
+    empty = spark.createDataFrame([], "x DOUBLE, y INT")
+    assert sorted((r.column_name, r.median, r.nulls) for r in numeric_summary(empty, ("x", "y")).collect()) == [
+        ("x", None, 0), ("y", None, 0)]
