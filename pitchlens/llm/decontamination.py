@@ -74,6 +74,11 @@ def window_keys(words: np.ndarray, starts: np.ndarray, sizes: list[int]) -> Iter
         yield from ((size, mixed(keys)) for size, _, keys in samples)
 
 
+def edits_allowed(length: int, similarity: float) -> int:
+    """Most edits after which an item of ``length`` words still has ``similarity``; none for short items."""
+    return int((1 - similarity) * length + 1e-9) if length >= 8 else 0
+
+
 def edits_within(item: np.ndarray, words: np.ndarray, most: int) -> tuple[int, int] | None:
     """Least edits that turn some run of ``words`` into ``item``, if at most ``most``, and the run's end."""
     across = np.arange(len(words) + 1)
@@ -160,7 +165,7 @@ class ItemIndex:
         own = self.words[self.at[item]:self.at[item + 1]]
         if begin >= 0 and np.array_equal(words[begin:begin + len(own)], own):
             return 0, begin
-        most = int((1 - self.similarity) * len(own)) if len(own) >= 8 else 0
+        most = edits_allowed(len(own), self.similarity)
         if not most:
             return None
         low = max(begin - most, 0)

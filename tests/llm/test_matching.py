@@ -86,6 +86,16 @@ def test_benchmark_items_are_found_with_edits(spark, odd):
     assert odd.where(F.size(nothing) == 0).count() == odd.count()
 
 
+@pytest.mark.parametrize("length", [10, 20, 40])
+def test_a_passage_at_exactly_the_least_similarity_matches(length):
+    item = [f"w{i}" for i in range(length)]
+    passage = [f"new{i}" if i % 5 == 4 else w for i, w in enumerate(item)]
+    index = decontamination.ItemIndex.of(np.array([1]), [" ".join(item)], 0.8)
+    assert index.verify(0, word_hashes([" ".join(passage)])[0], 0) == (length // 5, 0)
+    passage[0] = "new0"
+    assert index.verify(0, word_hashes([" ".join(passage)])[0], 0) is None
+
+
 def test_edit_distance_matches_a_plain_table():
     rng = np.random.default_rng(3)
     for _ in range(200):
