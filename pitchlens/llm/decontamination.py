@@ -1,77 +1,100 @@
 """Find benchmark items inside documents, also after small edits.
 
-Item and document texts are compared word by word. Windows of about an item's size start
-at positions chosen by content: where a hash of the words is the least among its
-neighbours, so a passage has the same starts in a document and in its item. A random walk
-embeds each window: it repeats or advances depending on the word it stands on, which turns
-an edit distance into a Hamming distance. Samples of the embedding's places are the hash
-keys of a locality-sensitive index, repeated over several walks until a window within the
-allowed edits is found with the wanted recall. Every hit is then verified by the exact
-edit distance between the whole item and the words at that place.
+Item and document texts are compared word by word. A random walk embeds the words from a
+position on: it repeats or advances depending on the word it stands on, which turns an edit
+distance into a Hamming distance. Samples of the embedding's places are the hash keys of a
+locality-sensitive index. Walks start at every word of a document and all over an item, so
+any part of an item that stayed whole can give it away. How far they go and how often they
+are repeated follows from the item's length: a passage with all allowed edits, spread as
+evenly as they can be, is still found with the wanted recall. Every hit is then verified by
+the exact edit distance between the whole item and the words at that place.
 
 The items are sent to the executors in blocks of bounded size; documents are read in one
 pass per block, and nothing is shuffled.
 
 Edge cases: null and empty texts match nothing, and neither do items without words. Items
-of fewer than eight words must occur unchanged. Case and punctuation don't count.
+of fewer than eight words must occur unchanged, and always are found then. Case and
+punctuation don't count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
+from math import ceil, comb, log, log1p
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlens.llm.hashing import BASE, mixed, word_hashes
+from pitchlens.llm.hashing import BASE, mixed, shingle_hashes, word_hashes
 
 SIMILARITY = 0.8
-SPACING = 4       # a start among this many neighbours
-SIZES = (1, 2, 4, 8, 16, 32)
-WALKS = 4
-SAMPLES = 3       # per walk
-PLACES = 6        # per sample; the walk stands on a word for two places on average
+RECALL = 0.999    # of passages with all allowed edits
+LONGEST_WALK = 5  # words that a walk must pass at most
+MOST_WALKS = 8
+MOST_STARTS = 128  # per item
 ITEMS_PER_BLOCK = 20_000
 WORDS_AT_A_TIME = 100_000
 MATCH = "array<struct<item:long,edits:int,word:long>>"
 
 
-def sampled_places(size: int, walk: int) -> list[np.ndarray]:
-    """Places of the embedding that make up each key."""
-    rng = np.random.default_rng([size, walk])
-    return [np.sort(rng.choice(size, min(PLACES, size), replace=False)) for _ in range(SAMPLES)]
+def places_of(passed: int) -> int:
+    """Places of a walk that must pass ``passed`` words; it passes one at every other place on average."""
+    return 2 * passed + 1
 
 
-def starts_of(words: np.ndarray) -> np.ndarray:
-    """Positions whose hash is the least of some ``SPACING`` neighbouring ones."""
-    if len(words) < SPACING:
-        return np.arange(len(words))
-    order = mixed(words, 99)
-    least = np.lib.stride_tricks.sliding_window_view(order, SPACING).argmin(1)
-    return np.unique(least + np.arange(len(least)))
+def sampled_places(passed: int, walk: int) -> set[int]:
+    """Places of the embedding that make up a key, about four fifths of them."""
+    places = places_of(passed)
+    return set(np.random.default_rng([passed, walk]).choice(places, places - places // 5, replace=False).tolist())
 
 
-def window_keys(words: np.ndarray, starts: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """(size, keys of the windows at ``starts``) for every walk and sample.
+@cache
+def walks_for(length: int, edits: int, recall: float = RECALL) -> tuple[int, int]:
+    """Words to pass and number of walks that find an item of ``length`` words after ``edits`` edits.
 
-    ``words`` must go on for the largest size after the last start.
+    Evenly spread edits leave the shortest whole parts. A walk is sure to give the same key
+    if it stays inside such a part. The longest walks that reach ``recall`` are taken, as
+    they have the fewest chance hits.
     """
-    for walk in range(WALKS):
+    whole, longer = divmod(length - edits, edits + 1)
+    for passed in range(LONGEST_WALK, -1, -1):
+        steps = places_of(passed) - 1
+        inside = [sum(comb(steps, n) for n in range(passed, left)) / 2 ** steps for left in range(1, whole + 2)]
+        missed = [log1p(-min(x, 1 - 1e-12)) for x in inside]
+        per_walk = (edits + 1) * sum(missed[:whole]) + longer * missed[whole]
+        if per_walk and (walks := ceil(log(1 - recall) / per_walk)) <= MOST_WALKS:
+            return passed, walks
+    raise ValueError(f"{edits} edits leave too little of {length} words")
+
+
+def window_keys(words: np.ndarray, starts: np.ndarray, walks: dict[int, int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(words to pass, keys, words passed) of the walks from ``starts``; ``walks`` has their number by words to pass.
+
+    ``words`` must go on for the places of the longest walk after the last start.
+    """
+    for walk in range(max(walks.values(), default=0)):
         steps = mixed(words, walk)
         at = starts.copy()
-        samples = [(size, set(places.tolist()), np.full(len(starts), np.uint64(size * 64 + walk * 8 + i)))
-                   for size in sizes for i, places in enumerate(sampled_places(size, walk))]
-        for k in range(max(sizes)):
+        samples = [(passed, sampled_places(passed, walk), np.full(len(starts), np.uint64(passed * 64 + walk)))
+                   for passed, repeats in walks.items() if walk < repeats]
+        for k in range(max(places_of(passed) for passed, _, _ in samples)):
             here = steps[at]
-            for _, places, keys in samples:
+            for passed, places, keys in samples:
                 if k in places:
                     keys *= BASE
                     keys += here
+                if k == places_of(passed) - 1:
+                    yield passed, mixed(keys), at - starts
             at += ((here >> np.uint64(k)) & np.uint64(1)).astype(np.int64)
-        yield from ((size, mixed(keys)) for size, _, keys in samples)
+
+
+def run_keys(words: np.ndarray, length: int) -> np.ndarray:
+    """Keys of all runs of ``length`` words."""
+    return mixed(shingle_hashes(words, length), length)
 
 
 def edits_allowed(length: int, similarity: float) -> int:
@@ -102,29 +125,40 @@ class ItemIndex:
     keys: np.ndarray      # sorted
     item: np.ndarray      # item of each key
     offset: np.ndarray    # where in the item the key's window starts
-    sizes: list[int]
+    walks: dict[int, int]  # number of walks by words to pass
+    short: list[int]       # lengths of the items that must occur unchanged
     similarity: float
 
     @classmethod
     def of(cls, ids: np.ndarray, texts: list[str | None], similarity: float) -> ItemIndex:
         words, at = word_hashes(texts)
         found: list[tuple[np.ndarray, ...]] = []
-        used = set()
+        most_walks: dict[int, int] = {}
+        short = set()
         for i, (a, b) in enumerate(zip(at, at[1:], strict=False)):
-            room = b - a - SPACING + 1 if b - a > SPACING else 1
-            if b == a:
+            own, length = words[a:b], int(b - a)
+            if not length:
                 continue
-            size = max(s for s in SIZES if s <= room)
-            used.add(size)
-            own = words[a:b]
-            starts = starts_of(own)
-            starts = starts[starts + size <= len(own)]
-            padded = np.concatenate([own, np.zeros(size, np.uint64)])
-            found += [(keys, np.full(len(keys), i), starts) for _, keys in window_keys(padded, starts, [size])]
+            edits = edits_allowed(length, similarity)
+            if not edits:
+                short.add(length)
+                found.append((run_keys(own, length), np.array([i]), np.array([0])))
+                continue
+            starts = np.arange(length)
+            if length > MOST_STARTS:
+                starts = np.sort(np.random.default_rng(length).choice(length, MOST_STARTS, replace=False))
+            part = min(length, MOST_STARTS)
+            passed, walks = walks_for(part, ceil(edits * part / length))
+            most_walks[passed] = max(walks, most_walks.get(passed, 0))
+            padded = np.concatenate([own, np.zeros(places_of(passed), np.uint64)])
+            for _, keys, moved in window_keys(padded, starts, {passed: walks}):
+                inside = (moved >= passed) & (starts + moved < length)
+                found.append((keys[inside], np.full(int(inside.sum()), i), starts[inside]))
         keys, item, offset = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (
             np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
         order = np.argsort(keys, kind="stable")
-        return cls(np.asarray(ids), words, at, keys[order], item[order], offset[order], sorted(used), similarity)
+        return cls(np.asarray(ids), words, at, keys[order], item[order], offset[order],
+                   most_walks, sorted(short), similarity)
 
     def matches(self, texts: list[str | None]) -> list[list[dict]]:
         """For every text, the items in it with their fewest edits and first word."""
@@ -137,19 +171,20 @@ class ItemIndex:
         text_of = lambda p: int(np.searchsorted(at, p, "right")) - 1
         tried: set[tuple[int, int, int]] = set()
         best: dict[tuple[int, int], tuple[int, int]] = {}
+        room = max([*map(places_of, self.walks), *self.short])
         for low in range(0, len(words), WORDS_AT_A_TIME):
-            part = words[low:low + WORDS_AT_A_TIME + 2 * max(self.sizes)]
-            padded = np.concatenate([part, np.zeros(2 * max(self.sizes), np.uint64)])
-            starts = starts_of(part)
-            for _, keys in window_keys(padded, starts, self.sizes):
-                near = np.flatnonzero(marked[keys >> np.uint64(44)])
+            part = words[low:low + WORDS_AT_A_TIME + room]
+            padded = np.concatenate([part, np.zeros(room, np.uint64)])
+            starts = np.arange(min(len(part), WORDS_AT_A_TIME))
+            for keys, usable in self.keys_in(padded, starts):
+                near = np.flatnonzero(marked[keys >> np.uint64(44)] & usable)
                 first = np.searchsorted(self.keys, keys[near], "left")
-                last = np.searchsorted(self.keys, keys[near], "right")
-                for n, f, e in zip(near[last > first], first[last > first], last[last > first], strict=True):
-                    where = low + int(starts[n])
-                    text = text_of(where)
-                    for hit in range(f, e):
-                        item, begin = int(self.item[hit]), where - int(self.offset[hit])
+                hits = np.searchsorted(self.keys, keys[near], "right") - first
+                near, first, hits = near[hits > 0], first[hits > 0], hits[hits > 0]
+                for n, f, h in zip((low + near).tolist(), first.tolist(), hits.tolist(), strict=True):
+                    text = text_of(n)
+                    for hit in range(f, f + h):
+                        item, begin = int(self.item[hit]), n - int(self.offset[hit])
                         if (text, item, begin) in tried or best.get((text, item), (1, 0))[0] == 0:
                             continue
                         tried.add((text, item, begin))
@@ -160,6 +195,13 @@ class ItemIndex:
             out[text].append({"item": int(self.ids[item]), "edits": edits, "word": word})
         return out
 
+    def keys_in(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray | bool]]:
+        """Keys at ``starts`` and which of them count, for all kinds of keys in the index."""
+        for length in self.short:
+            yield run_keys(words, length)[:len(starts)], True
+        for passed, keys, moved in window_keys(words, starts, self.walks):
+            yield keys, moved >= passed
+
     def verify(self, item: int, words: np.ndarray, begin: int) -> tuple[int, int] | None:
         """(edits, first word) if the item lies near ``begin`` within the allowed edits."""
         own = self.words[self.at[item]:self.at[item + 1]]

@@ -96,6 +96,26 @@ def test_a_passage_at_exactly_the_least_similarity_matches(length):
     assert index.verify(0, word_hashes([" ".join(passage)])[0], 0) is None
 
 
+@pytest.mark.parametrize("share", [0.1, 0.2])
+@pytest.mark.parametrize("length", [8, 10, 15, 19, 20, 35, 40, 59, 200])
+def test_edited_passages_of_every_length_are_found(length, share):
+    rng = np.random.default_rng(length)
+    items = [words(rng, length) for _ in range(100)]
+    index = decontamination.ItemIndex.of(np.arange(100), [" ".join(x) for x in items], 0.8)
+    edits = int(share * length + 1e-9)
+    gaps = np.full(edits + 1, (length - edits) // (edits + 1))
+    gaps[:(length - edits) % (edits + 1)] += 1
+    spread = []  # replaced words at even distances leave the shortest whole parts
+    for item in items:
+        passage = list(item)
+        for i in np.cumsum(rng.permutation(gaps)[:-1] + 1) - 1:
+            passage[i] = f"new{i}"
+        spread.append(passage)
+    for passages in (spread, [changed(rng, x, edits) for x in items]):
+        found = index.matches([" ".join(words(rng, 50) + x + words(rng, 50)) for x in passages])
+        assert sum(any(m["item"] == i for m in x) for i, x in enumerate(found)) >= 99
+
+
 def test_edit_distance_matches_a_plain_table():
     rng = np.random.default_rng(3)
     for _ in range(200):
