@@ -31,15 +31,16 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near copies, the one with the smallest id.
 
-    Rows that share an id are told apart only if there are any, which ids alone show.
+    Rows are told apart by a stored number, as ids may be missing or repeated; null ids
+    count as the largest. Documents without words are similar to nothing and stay.
     """
-    groups = similarity.similar_documents(docs)
-    dropped = groups.where(~F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("_copy"))
-    kept = docs.join(publish(dropped, spark, "dropped-copies"), docs["doc_id"] == F.col("_copy"), "left_anti")
-    ids = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    if not ids.isEmpty():
-        kept = kept.dropDuplicates(["doc_id", "text"])
-    return kept.select(*_columns(docs))
+    rows = publish(docs.withColumn("_row", F.monotonically_increasing_id()), spark, "numbered-documents")
+    groups = publish(similarity.similar_documents(rows, "_row").where("n_links > 0").select("_row", "class_id"),
+                     spark, "similar-documents")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("class_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first"))
+    copies = groups.join(first.select("first._row"), "_row", "left_anti").select("_row")
+    return rows.join(publish(copies, spark, "dropped-copies"), "_row", "left_anti").select(*_columns(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

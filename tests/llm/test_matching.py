@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pitchlens.llm import decontamination, groups, line_dedup, similarity, warc
 from pitchlens.llm.hashing import word_hashes
 
@@ -54,6 +55,18 @@ def test_similarity_of_odd_rows(odd):
     assert similarity.similar_documents(odd.limit(0)).count() == 0
 
 
+def test_one_of_similar_documents_stays_whatever_their_ids(spark):
+    rng = np.random.default_rng(6)
+    a, b, c, d, e = (words(rng, 100) for _ in range(5))
+    near = lambda text: [*text[:-1], "new"]
+    rows = [(1, a), (5, near(a)), (5, b), (5, c), (5, near(c)), (None, d), (None, near(d)), (7, e), (7, e), (None, near(b))]
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in rows], "doc_id long, text string")
+    kept = [(r["doc_id"], r["text"].split()) for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()]
+    assert len(kept) == 5 and (1, a) in kept and (5, b) in kept and (7, e) in kept
+    assert sum(x in ((5, c), (5, near(c))) for x in kept) == 1
+    assert sum(x in ((None, d), (None, near(d))) for x in kept) == 1
+
+
 def test_banding_reaches_its_recall():
     bands, rows = similarity.bands_and_rows(0.8, 0.999)
     assert 1 - (1 - 0.8 ** rows) ** bands >= 0.999 and bands * rows <= similarity.MOST_HASHES
