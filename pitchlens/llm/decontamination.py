@@ -14,12 +14,12 @@ pass per block, and nothing is shuffled.
 
 Edge cases: null and empty texts match nothing, and neither do items without words. Items
 of fewer than eight words must occur unchanged, and always are found then. Case and
-punctuation don't count.
+punctuation don't count. Items without an id are found like others, with a null id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 from math import ceil, comb, log, log1p
@@ -119,7 +119,7 @@ def edits_within(item: np.ndarray, words: np.ndarray, most: int) -> tuple[int, i
 
 @dataclass
 class ItemIndex:
-    ids: np.ndarray
+    ids: Sequence[int | None]
     words: np.ndarray
     at: np.ndarray
     keys: np.ndarray      # sorted
@@ -130,7 +130,7 @@ class ItemIndex:
     similarity: float
 
     @classmethod
-    def of(cls, ids: np.ndarray, texts: list[str | None], similarity: float) -> ItemIndex:
+    def of(cls, ids: Sequence[int | None], texts: list[str | None], similarity: float) -> ItemIndex:
         words, at = word_hashes(texts)
         found: list[tuple[np.ndarray, ...]] = []
         most_walks: dict[int, int] = {}
@@ -157,7 +157,7 @@ class ItemIndex:
         keys, item, offset = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (
             np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
         order = np.argsort(keys, kind="stable")
-        return cls(np.asarray(ids), words, at, keys[order], item[order], offset[order],
+        return cls(ids, words, at, keys[order], item[order], offset[order],
                    most_walks, sorted(short), similarity)
 
     def matches(self, texts: list[str | None]) -> list[list[dict]]:
@@ -192,7 +192,7 @@ class ItemIndex:
                         if found:
                             best[text, item] = min(best.get((text, item), found), found)
         for (text, item), (edits, word) in sorted(best.items()):
-            out[text].append({"item": int(self.ids[item]), "edits": edits, "word": word})
+            out[text].append({"item": self.ids[item], "edits": edits, "word": word})
         return out
 
     def keys_in(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray | bool]]:
@@ -227,8 +227,9 @@ def contained_items(text: Column, items: DataFrame, item_id: str = "item_id", it
     found = []
     for block in range(blocks):
         rows = items.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).alias("text")).where(
-            F.col("id").isNotNull() & (F.pmod(F.xxhash64("id"), F.lit(blocks)) == block)).toPandas()
-        index = spark.sparkContext.broadcast(ItemIndex.of(rows["id"].to_numpy(), rows["text"].tolist(), similarity))
+            F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
+        index = spark.sparkContext.broadcast(
+            ItemIndex.of([r["id"] for r in rows], [r["text"] for r in rows], similarity))
         found.append(_finder(index)(F.coalesce(text, F.lit(""))))
     return F.concat(*found) if len(found) > 1 else found[0]
 

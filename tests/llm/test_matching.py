@@ -94,7 +94,8 @@ def test_benchmark_items_are_found_with_edits(spark, odd):
     got = {r["doc_id"]: r["m"][0]["item"] for r in found}
     assert got.items() <= want.items() and len(got) >= 0.95 * len(want)
     assert all(i in got for i in want if i % 4 == 0)
-    assert odd.where(F.size(decontamination.contained_items(F.col("text"), table)) == 0).count() == odd.count()
+    with_x = odd.select("doc_id", decontamination.contained_items(F.col("text"), table).alias("m")).where("size(m) > 0")
+    assert [(r["doc_id"], [m["item"] for m in r["m"]]) for r in with_x.collect()] == [(7, [None])]
     nothing = decontamination.contained_items(F.col("text"), table.limit(0))
     assert odd.where(F.size(nothing) == 0).count() == odd.count()
 
@@ -109,6 +110,18 @@ def test_a_passage_at_exactly_the_least_similarity_matches(length):
     assert index.verify(0, word_hashes([" ".join(passage)])[0], 0) is None
 
 
+def test_short_items_and_items_without_id_are_found(spark):
+    rng = np.random.default_rng(8)
+    items = [words(rng, 1 + i % 7) for i in range(70)]
+    table = spark.createDataFrame([(2 ** 60 + i if i % 2 else None, " ".join(x)) for i, x in enumerate(items)],
+                                  "item_id long, text string")
+    docs = spark.createDataFrame([(i, " ".join(["before"] * (i % 5) + x + ["after"] * (i % 3))) for i, x in enumerate(items)],
+                                 "doc_id long, text string")
+    for r in docs.select("doc_id", decontamination.contained_items(F.col("text"), table).alias("m")).collect():
+        i = r["doc_id"]
+        assert (2 ** 60 + i if i % 2 else None, 0, i % 5) in [tuple(m) for m in r["m"]]
+
+
 @pytest.mark.parametrize("share", [0.1, 0.2])
 @pytest.mark.parametrize("length", [8, 10, 15, 19, 20, 35, 40, 59, 200])
 def test_edited_passages_of_every_length_are_found(length, share):
