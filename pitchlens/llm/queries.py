@@ -77,8 +77,9 @@ def warc_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 def language_families(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted language of every document; a quarter of the documents is held out of fitting."""
     docs = table(spark, source_dir, "documents")
-    labels = docs.where(remainder("doc_id", 4) != 2).select("doc_id", "lang")
-    sample = fitting_sample(docs, labels, "doc_id", "text", "lang", language_id.SAMPLE_ROWS)
+    # Text and language are drawn together, so a repeated id can't mix up its rows.
+    known = docs.where(remainder("doc_id", 4) != 2).select(F.xxhash64("doc_id", "text").alias("row"), "text", "lang")
+    sample = fitting_sample(known, known, "row", "text", "lang", language_id.SAMPLE_ROWS)
     model = language_id.fit(sample["text"].tolist(), sample["label"].tolist())
     found = docs.select("doc_id", F.coalesce(remainder("doc_id", 4) == 2, F.lit(False)).alias("held_out"),
                         language_id.language(F.col("text"), model).alias("found"))

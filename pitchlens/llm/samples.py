@@ -11,17 +11,20 @@ def fitting_sample(texts: DataFrame, labels: DataFrame, key: str, text: str, lab
                    rows: int, pieces: int = 8, piece_chars: int = 512, seed: int = 11) -> pd.DataFrame:
     """At most ``rows`` labelled texts, drawn by a seeded hash of their key, as pandas.
 
-    ``labels`` holds ``key`` and ``label``. A text longer than ``pieces`` times
+    ``labels`` holds ``key`` and ``label``. Of repeated keys the least label and text are
+    taken, so every key gives one row at most. A text longer than ``pieces`` times
     ``piece_chars`` characters is represented by that many evenly spaced pieces, so the
     sample's size is bounded whatever the texts are. It is in a fixed order.
     """
     chosen = (labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
-              .select(key, F.col(label).alias("label"), F.xxhash64(F.col(key), F.lit(seed)).alias("_draw"))
+              .groupBy(key).agg(F.min(label).alias("label"))
+              .select(key, "label", F.xxhash64(F.col(key), F.lit(seed)).alias("_draw"))
               .orderBy("_draw", key).limit(rows))
     length = F.length(text)
     spread = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), lambda i: F.substr(
         F.col(text), (i * (length - piece_chars) / (pieces - 1) + 1).cast("int"), F.lit(piece_chars))), " ")
     short = F.when(length <= pieces * piece_chars, F.col(text)).otherwise(spread)
     found = (texts.where(F.col(text).isNotNull()).select(key, short.alias("text"))
-             .join(F.broadcast(chosen), key))  # at most ``rows`` keys
-    return found.toPandas().sort_values(["_draw", key, "text"], ignore_index=True)[["text", "label"]]
+             .join(F.broadcast(chosen), key)  # at most ``rows`` keys
+             .groupBy(key, "label", "_draw").agg(F.min("text").alias("text")))
+    return found.toPandas().sort_values(["_draw", key], ignore_index=True)[["text", "label"]]

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchlens.llm import language_id, mixing, quality_classifier, quality_rules, sharding, token_counts
+from pitchlens.llm.samples import fitting_sample
 
 
 def plain_measures(text):
@@ -117,6 +118,14 @@ def test_token_counts_match_the_tokenizers_library(spark, odd):
     assert token_counts.TokenCounter(json.dumps({"model": {"merges": []}}))("abc") == 3
 
 
+def test_samples_stay_bounded_when_ids_repeat(spark):
+    rows = spark.range(300).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("doc_id"),
+                                   F.concat(F.lit("text "), "id").alias("text"), (F.col("id") % 2).alias("label"))
+    sample = fitting_sample(rows, rows, "doc_id", "text", "label", 250)
+    assert len(sample) == rows.select("doc_id").distinct().count() == 201
+    assert len(fitting_sample(rows, rows, "doc_id", "text", "label", 50)) == 50
+
+
 def test_languages_are_told_apart(spark, odd):
     rng = np.random.default_rng(2)
     parts = {"en": "the th ing and wh ed", "de": "der sch ung und ei st", "fr": "eau le oi que ent é", "es": "ción el ado que os ñ"}
