@@ -1,4 +1,4 @@
-"""The corpus operators applied to the ``documents``, ``labels``, ``pages`` and ``benchmark`` tables.
+"""The corpus operators applied to the ``documents``, ``labels``, ``pages``, ``benchmark`` and ``embeddings`` tables.
 
 Each job takes a session and the folder that holds the tables, reads them whole and
 returns one DataFrame.
@@ -12,8 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlens.llm import (decontamination, language_id, line_dedup, mixing, quality_classifier, quality_rules,
-                           sharding, similarity, token_counts, warc)
+from pitchlens.llm import (decontamination, fill_in_middle, filter_audit, language_id, line_dedup, mixing,
+                           nearest_vectors, quality_classifier, quality_rules, sharding, similarity, token_counts, warc)
 from pitchlens.llm.samples import fitting_sample
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -124,3 +124,30 @@ def bpe_token_counts(spark: SparkSession, source_dir: str, tokenizer_dir: str |
     counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                           token_counts.token_count(spark, F.col("text"), path).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > MOST_TOKENS)
+
+
+# Failure conditions of the audited filters, on the counts of a text; E fails repeated texts.
+AUDITED = {"A": "words < 200", "B": "100 * distinct_words < 50 * words", "C": "100 * capitals > 2 * code_points",
+           "D": "symbols > 0"}
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five filters remove per source, for every order in which they could be applied."""
+    failed = filter_audit.failures(table(spark, source_dir, "documents"), {k: F.expr(v) for k, v in AUDITED.items()}, "E")
+    return filter_audit.interactions(failed, "ABCDE", table(spark, source_dir, "labels"), "quality", "toxic", "doc_id")
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    index = nearest_vectors.vector_index(table(spark, source_dir, "embeddings"))
+    return nearest_vectors.nearest(index, F.col("id") % 50 == 0)
+
+
+def gap_training_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document rearranged to train filling in a gap: its form, sizes and checksums."""
+    docs = table(spark, source_dir, "documents")
+    made = docs.select("doc_id", fill_in_middle.fill_in_middle(F.col("text"), F.col("doc_id")).alias("m")).select(
+        "doc_id", "m.*")
+    checksum = lambda text: F.sha2(text.cast("binary"), 256)
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", checksum(F.col("output")).alias("output_sha256"),
+                       checksum(fill_in_middle.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
