@@ -15,13 +15,13 @@ with a letter gets it; with none, every text is ``und``.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,7 +38,7 @@ FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in code
 BUCKETS = 4096
 SAMPLE_ROWS = 4000
 BLOCK = 1 << 16
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")  # not number signs such as one half
 
 
 def profile(text: str) -> np.ndarray:

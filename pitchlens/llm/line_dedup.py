@@ -7,7 +7,9 @@ wherever they stand. Each kept gram is joined with its first position in the cor
 ordered by document and line; the match is extended line by line both ways as far as the
 texts agree, and if it has enough words, the later copy is deleted. The first position of
 a gram need not have the longest match, so grams that occur again are also compared by the
-whole runs in which they were the least: no repeated run with the wanted words is missed.
+whole runs in which they were the least. These are the shortest runs with the wanted words
+from every line and up to every line; together they cover every line of any longer repeated
+run, so none is missed.
 
 A gram carries the few lines around it, so matches are extended without reading any text
 again. A passage that a third of all documents share costs one row per copy.
@@ -27,7 +29,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from pitchlens.llm.columns import fields_of
 from pitchlens.llm.hashing import BASE, mixed
+from pitchlens.operators.lookups import bounded_broadcast
 from pitchlens.session import publish
 
 MIN_WORDS = 50
@@ -57,11 +61,15 @@ def fingerprints(hashes: np.ndarray, words: np.ndarray, least: int) -> list[tupl
 
     reach = int(np.count_nonzero(half >= 0))  # only the last lines have no gram
     grams = mixed(contents(np.arange(reach), half[:reach]))
-    starts = np.flatnonzero(full >= 0)
-    runs = contents(starts, full[starts]).tolist()
-    inside = np.searchsorted(half[:reach], full[starts], "right").tolist()
+    total = np.concatenate([[0], np.cumsum(words)])
+    up_to = np.flatnonzero(total >= least)  # ends of the shortest runs up to a line
+    latest = np.searchsorted(total, total[up_to] - least, "right") - 1
+    begins = np.flatnonzero(full >= 0)
+    starts, ends = np.unique(np.concatenate([np.stack([begins, full[begins]]), np.stack([latest, up_to])], axis=1), axis=1)
+    runs = contents(starts, ends).tolist()
+    inside = np.searchsorted(half[:reach], ends, "right").tolist()
     kept: dict[int, list] = {}
-    for i, stop, end, run in zip(starts.tolist(), inside, full[starts].tolist(), runs, strict=True):
+    for i, stop, end, run in zip(starts.tolist(), inside, ends.tolist(), runs, strict=True):
         best = i + int(grams[i:stop].argmin())
         kept.setdefault(best, []).append((run - 2 ** 63, i, end))
     return [(int(grams[i]), i, int(half[i]), found) for i, found in sorted(kept.items())]
@@ -143,13 +151,17 @@ def repeated_runs(df: DataFrame, key: str = "doc_id", text: str = "text", least:
 
 def without_repeated_runs(df: DataFrame, key: str = "doc_id", text: str = "text", into: str = "runs",
                           least: int = MIN_WORDS) -> DataFrame:
-    """``df`` with later copies of repeated runs deleted from ``text``, and the deleted ``into`` runs."""
+    """``df`` with later copies of repeated runs deleted from ``text``, and the deleted ``into`` runs.
+
+    A column named ``into`` is replaced.
+    """
     runs = publish(repeated_runs(df, key, text, least), df.sparkSession, "line-runs")
-    runs = runs.select(F.col("doc").alias("_doc"), F.col("mark").alias("_mark"), F.col("runs").alias("_runs"))
-    rows = df.join(runs, F.col(key).cast("long").eqNullSafe(runs["_doc"]) 
-                   & (F.xxhash64(text) == runs["_mark"]), "left")
-    clean = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.exists(
-        F.col("_runs"), lambda r: (i >= r["from"]) & (i <= r["to"]))), "\n")
-    return rows.select(*[F.col(f"`{c}`") for c in df.columns if c not in (text, into)],
-                       F.when(F.col("_runs").isNull(), F.col(text)).otherwise(clean).alias(text),
-                       F.coalesce("_runs", F.array().cast(runs.schema["_runs"].dataType)).alias(into))
+    # Most documents have no such run; then the few that do are sent to the documents, not the other way round.
+    runs = bounded_broadcast(runs.select("doc", "mark", F.col("runs").alias("found")), max_bytes=32 << 20)
+    rows = df.select(F.struct("*").alias("row"), F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    rows = rows.join(runs, F.col("id").eqNullSafe(F.col("doc")) & (F.xxhash64("text") == F.col("mark")), "left")
+    clean = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.exists(
+        F.col("found"), lambda r: (i >= r["from"]) & (i <= r["to"]))), "\n")
+    return rows.select(*fields_of("row", df, without=(text, into)),
+                       F.when(F.col("found").isNull(), F.col("text")).otherwise(clean).alias(text),
+                       F.coalesce("found", F.array().cast(runs.schema["found"].dataType)).alias(into))

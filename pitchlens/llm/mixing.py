@@ -13,10 +13,11 @@ used up. The prefix is found in two steps: tokens are added up per slice of the
 order, and only the slice in which the budget ends is ordered row by row. A leaf with a
 third of all documents is therefore never sorted as a whole.
 
-Edge cases: null and empty values of a level form one group. Repeated rows are taken together. Documents with no tokens cost nothing
-and are taken with the prefix that reaches them. A weight of 0 leaves a group out; groups
+Edge cases: null and empty values of a level form one group. Rows equal in every column are
+taken together. Documents with no tokens cost nothing and are taken with the prefix that
+reaches them. A weight of 0 leaves a group out; groups
 without a weight get the weight 1. An empty table gives an empty result. The result can
-stay below the budget by less than one document per leaf, or when all groups are full.
+pass the budget by less than one document per leaf, and stays below it when all groups are full.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchlens.llm.columns import fields_of, row_hash
 from pitchlens.session import publish
 
 # Documents that share a slice of the random order, about.
@@ -101,31 +103,32 @@ def _usable(levels: Sequence[str], weights: Mapping[str, Mapping[str, float]]) -
     return out
 
 
-def mix(df: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]],
+def mix(df: DataFrame, levels: Sequence[str] | Mapping[str, Column], weights: Mapping[str, Mapping[str, float]],
         tokens: Column, budget_share: float = 1.0, max_epochs: int = 1, seed: int = 7,
-        key: str = "doc_id", rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+        rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Choose documents so that the groups' tokens follow ``weights``.
 
-    ``levels`` names the columns of the tree from the top, ``weights`` gives the weights of
+    ``levels`` names the columns of the tree from the top, or maps names to expressions, ``weights`` gives the weights of
     their values, and ``budget_share`` is the budget as a share of all tokens of ``df``.
     Returns the columns of ``df`` with ``mix_epoch`` (from 1) and ``mix_tokens``; a document
-    appears once per epoch that takes it.
+    appears once per epoch that takes it. Columns of ``df`` with these two names are replaced.
     """
     spark = df.sparkSession
     names = [f"_level{i}" for i in range(len(levels))]
     by_name = {n: weights.get(level, {}) for n, level in zip(names, levels, strict=True)}
     slices = max(1, -(-df.count() // rows_per_slice))
-    groups = [F.coalesce(F.col(level).cast("string"), F.lit("")).alias(n)
-              for n, level in zip(names, levels, strict=True)]
+    values = levels.values() if isinstance(levels, Mapping) else map(F.col, levels)
+    groups = [F.coalesce(value.cast("string"), F.lit("")).alias(n) for n, value in zip(names, values, strict=True)]
+    # Rows that share an id still have places of their own in the random order.
+    about = [row_hash(df, seed).alias("_row_hash"), tokens.cast("long").alias("mix_tokens"), *groups]
 
     def placed(frame: DataFrame) -> DataFrame:
         """Every row once per epoch, with its place ``_draw`` in the epoch's random order."""
         epoch = F.explode(F.sequence(F.lit(1), F.lit(max_epochs))).alias("mix_epoch")
         return frame.select("*", epoch).withColumn("_draw", F.pmod(
-            F.xxhash64(F.col(key), F.col("mix_epoch"), F.lit(seed)), F.lit(DRAWS)))
+            F.xxhash64("_row_hash", "mix_epoch"), F.lit(DRAWS)))
 
-    sizes = publish(df.select(F.col(key), tokens.cast("long").alias("mix_tokens"), *groups),
-                    spark, "mix-sizes")
+    sizes = publish(df.select(*about), spark, "mix-sizes")
     drawn = placed(sizes).withColumn("_slice", F.floor(F.col("_draw") / (DRAWS / slices)))
     leaf = [*names, "mix_epoch"]
     sums = drawn.groupBy(*leaf, "_slice").agg(F.sum("mix_tokens").alias("_tokens"))
@@ -139,14 +142,13 @@ def mix(df: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str,
     ended = F.col("_start") + F.col("_tokens") > F.col("_budget")
     # Where the budget ends inside a slice, the last row that starts below it sets the end.
     edge = opened.where(ended).select(*leaf, "_slice", (F.col("_budget") - F.col("_start")).alias("_left"))
-    spent = F.sum("mix_tokens").over(Window.partitionBy(*leaf, "_slice").orderBy("_draw", key)
+    spent = F.sum("mix_tokens").over(Window.partitionBy(*leaf, "_slice").orderBy("_draw", "_row_hash")
                                      .rowsBetween(Window.unboundedPreceding, -1))
     edge = (drawn.join(edge, [*leaf, "_slice"]).withColumn("_spent", F.coalesce(spent, F.lit(0)))
             .where("_spent < _left").groupBy(*leaf).agg(F.max("_draw").alias("_end")))
     whole = (opened.where(~ended).groupBy(*leaf)
              .agg(((F.max("_slice") + 1) * (DRAWS / slices)).cast("long").alias("_end")))
     ends = publish(whole.union(edge).groupBy(*leaf).agg(F.max("_end").alias("_end")), spark, "mix-ends")
-    out = placed(df.select("*", tokens.cast("long").alias("mix_tokens"), *groups))
+    out = placed(df.select(F.struct("*").alias("_row"), *about))
     return out.join(ends, leaf).where("_draw <= _end").select(
-        *[F.col(f"`{c}`") for c in df.columns if c not in ("mix_epoch", "mix_tokens")],
-        "mix_epoch", "mix_tokens")
+        *fields_of("_row", df, without=("mix_epoch", "mix_tokens")), "mix_epoch", "mix_tokens")

@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchlens.llm.columns import fields_of
 from pitchlens.session import publish
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -96,7 +97,7 @@ def repeated_window_words(words: Column, size: int = 3) -> Column:
 def measured(df: DataFrame, text: str = "text", into: str = "quality") -> DataFrame:
     """Add the struct column ``into`` with the counts that the rules compare."""
     filled = F.coalesce(F.col(text), F.lit(""))
-    split = df.select("*", F.array_remove(F.split(filled, SPACE), "").alias("_words"),
+    split = df.select(F.struct("*").alias("row"), F.array_remove(F.split(filled, SPACE), "").alias("_words"),
                       F.filter(F.split(filled, "\n"), lambda x: x.rlike(NOT_SPACE)).alias("_lines"))
     lines = F.col("_lines")
     counts = F.struct(
@@ -106,7 +107,7 @@ def measured(df: DataFrame, text: str = "text", into: str = "quality") -> DataFr
         F.size(lines).cast("long").alias("n_lines"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         repeated_window_words(F.col("_words")).alias("n_repeat_words"))
-    return split.select(*[F.col(f"`{c}`") for c in df.columns if c != into], counts.alias(into))
+    return split.select(*fields_of("row", df, without=(into,)), counts.alias(into))
 
 
 def base_failed(q: Column, limits: Limits) -> Column:
@@ -157,20 +158,19 @@ def assess(df: DataFrame, text: str = "text", host: str = "source", into: str =
     to every executor.
     """
     spark = df.sparkSession
-    keep = df.columns if keep is None else keep
-    rows = measured(df, text, into).select(*[F.col(f"`{c}`") for c in keep if c != into],
-                                           F.col(host).alias("_host"), into)
-    rows = publish(rows, spark, "quality-measures")
-    hosts = publish(host_verdicts(rows, "_host", into, limits)
-                    .select(F.col("host").alias("_judged"), "failure_rate", "distrusted"),
+    kept_columns = df.select(*[F.col(f"`{c}`") for c in keep]) if keep else df
+    row = F.struct(*[F.col(f"`{c}`") for c in kept_columns.columns])
+    measures = measured(df.select(row.alias("row"), F.col(host).alias("host"), F.col(text).alias("text")), "text", "q")
+    rows = publish(measures.drop("text"), spark, "quality-measures")
+    hosts = publish(host_verdicts(rows, "host", "q", limits)
+                    .select(F.col("host").alias("judged"), "failure_rate", "distrusted"),
                     spark, "host-verdicts")
-    q = rows[into]
+    q = F.col("q")
     bad = base_failed(q, limits)
-    kept = ~bad & ~exceeds(q, limits) & ~(
-        hosts["distrusted"] & exceeds(q, limits, limits.distrusted_share))
-    return (rows.join(hosts, rows["_host"].eqNullSafe(hosts["_judged"]), "left")
-            .select(*[rows[f"`{c}`"] for c in keep if c != into],
+    kept = ~bad & ~exceeds(q, limits) & ~(F.col("distrusted") & exceeds(q, limits, limits.distrusted_share))
+    return (rows.join(hosts, F.col("host").eqNullSafe(F.col("judged")), "left")
+            .select(*fields_of("row", kept_columns, without=(into,)),
                     q.withField("base_failed", bad)
-                    .withField("host_failure_rate", hosts["failure_rate"])
-                    .withField("host_distrusted", hosts["distrusted"])
+                    .withField("host_failure_rate", F.col("failure_rate"))
+                    .withField("host_distrusted", F.col("distrusted"))
                     .withField("kept", kept).alias(into)))

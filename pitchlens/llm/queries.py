@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pitchlens.llm import (decontamination, fill_in_middle, filter_audit, language_id, line_dedup, mixing,
                            nearest_vectors, quality_classifier, quality_rules, sharding, similarity, token_counts, warc)
 from pitchlens.llm.samples import fitting_sample
+from pitchlens.operators.lookups import bounded_broadcast
 
 TOKENIZER = "byte_bpe_50k.json"
 MOST_TOKENS = 512
@@ -89,9 +90,10 @@ def language_families(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that contain a benchmark item: the item, its edits in words and where it starts."""
     docs = table(spark, source_dir, "documents")
-    found = decontamination.contained_items(F.col("text"), table(spark, source_dir, "benchmark"))
-    return docs.select("doc_id", F.explode(found).alias("m")).select(
-        "doc_id", F.col("m.item").alias("item_id"), F.col("m.edits").alias("edits"), F.col("m.word").alias("at_word"))
+    found = decontamination.contained_items(docs, table(spark, source_dir, "benchmark"))
+    keyed = docs.select("doc_id", decontamination.text_key(F.col("text")).alias("text_key"))
+    return keyed.join(bounded_broadcast(found, max_bytes=decontamination.BROADCAST_BYTES), "text_key").select(
+        "doc_id", F.col("item").alias("item_id"), "edits", F.col("word").alias("at_word"))
 
 
 def repeated_line_runs(spark: SparkSession, source_dir: str) -> DataFrame:

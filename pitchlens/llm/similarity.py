@@ -15,7 +15,8 @@
 
 Edge cases: texts without words are similar to nothing. Texts of fewer than five words
 have one shingle, all their words. Case and punctuation don't count. Repeated rows are
-copies of each other. Null ids are allowed; a group's id is its smallest non-null one.
+copies of each other. Null ids are allowed; a group's id is its smallest non-null one. Where
+different texts share an id, groups can't be told apart by it: number the rows and use that.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 
 from pitchlens.llm.hashing import mixed, shingle_hashes, word_hashes
 from pitchlens.llm.groups import connected, whole_groups
+from pitchlens.llm.parts import bounded_parts
 from pitchlens.session import publish
 
 WORDS_PER_SHINGLE = 5
@@ -86,8 +88,8 @@ def sketches(df: DataFrame, key: str, text: str, bands: int, rows: int, size: in
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
+            for start, n in bounded_parts(batch.column(1)):
+                part = batch.slice(start, n)
                 nodes, keys = [], []
                 for s in shingle_sets(part.column(1).to_pylist(), size):
                     nodes.append(node_of(s))
@@ -234,8 +236,8 @@ def similar_documents(df: DataFrame, key: str = "doc_id", text: str = "text",
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 200):
-                part = batch.slice(start, 200)
+            for start, n in bounded_parts(batch.column(0)):
+                part = batch.slice(start, n)
                 found = list(shingle_sets(part.column(0).to_pylist(), size))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([node_of(s) for s in found], pa.int64()),

@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 # How byte-level encodings split a text before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Pieces remembered by one Python worker.
-REMEMBERED = 1 << 19
+# Pieces remembered by one Python worker, and the most characters of one.
+REMEMBERED = 1 << 18
+LONGEST_REMEMBERED = 64
 
 
 def byte_symbols() -> list[str]:
@@ -54,9 +55,10 @@ class PieceCounts(dict):
 
     def __missing__(self, piece: str) -> int:
         count = self.count(piece.encode("utf-8", "replace"))
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[piece] = count
+        if len(piece) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[piece] = count
         return count
 
     def count(self, data: bytes) -> int:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchlens.llm import language_id, mixing, quality_classifier, quality_rules, sharding, token_counts
+from pitchlens.llm.columns import row_hash
 from pitchlens.llm.samples import fitting_sample
 
 
@@ -50,12 +51,26 @@ def test_quality_rules_keep_all_rows_and_columns(odd):
     assert quality_rules.assess(odd.limit(0)).count() == 0
 
 
-def test_jump_hash_moves_keys_only_to_the_new_shard():
-    keys = np.random.default_rng(1).integers(0, 2 ** 63, 20_000)
-    before, after = sharding.jump_hash(keys, 16), sharding.jump_hash(keys, 17)
+def plain_shard(hashes, shards):
+    """Jumps as a loop; ``hashes`` has a key's hash for every jump."""
+    shard, ahead, jump = -1, 0, 0
+    while ahead < shards:
+        shard = ahead
+        ahead = int((shard + 1) * (2 ** 31 / ((hashes[jump] % 2 ** 64 >> 33) + 1)))
+        jump += 1
+    return shard
+
+
+def test_jumps_match_a_loop_and_move_keys_only_to_the_new_shard(spark):
+    rows = spark.range(6000).withColumn("hashes", F.transform(F.sequence(F.lit(1), F.lit(60)), lambda i: F.xxhash64("id", i)))
+    for n in (1, 2, 16, 17, 1000):
+        rows = rows.withColumn(f"s{n}", sharding.shard_of(F.col("id"), n))
+    got = rows.collect()
+    assert all(r[f"s{n}"] == plain_shard(r["hashes"], n) for r in got for n in (1, 2, 16, 17, 1000))
+    before, after = (np.array([r[c] for r in got]) for c in ("s16", "s17"))
     assert set(after[before != after]) == {16}
-    assert abs((before != after).mean() - 1 / 17) < 0.01
-    assert np.bincount(before, minlength=16).min() > 1000
+    assert abs((before != after).mean() - 1 / 17) < 0.015
+    assert np.bincount(before, minlength=16).min() > 300
 
 
 def test_slots_have_no_gaps(spark, odd):
@@ -77,6 +92,32 @@ def test_shortage_goes_to_siblings_before_other_branches(spark):
     assert got == pytest.approx({"x1": 10, "x2": 1000, "y1": 1000, "y2": 0})
 
 
+def test_rows_that_share_an_id_are_mixed_one_by_one(spark):
+    docs = spark.range(3000).select(F.lit(None).cast("long").alias("doc_id"), F.col("id").alias("text"), F.lit("s").alias("s"))
+    assert mixing.mix(docs, ["s"], {}, F.lit(10), 1 / 3).count() == 1000
+
+
+def test_mixture_matches_a_prefix_of_the_random_order(spark):
+    rng = np.random.default_rng(9)
+    rows = [(i, "ab"[rng.integers(2)], "xyz"[rng.integers(3)], int(rng.integers(0, 30))) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, a string, b string, n long")
+    placed = docs.select("*", row_hash(docs, 7).alias("h")).select("*", *[
+        F.pmod(F.xxhash64("h", F.lit(e)), F.lit(mixing.DRAWS)).alias(f"d{e}") for e in (1, 2)]).collect()
+    weights = {"a": {"a": 3.0}, "b": {"x": 2.0, "y": 0.5}}
+    leaves = docs.groupBy("a", "b").agg(F.sum("n").alias("_tokens"))
+    total = sum(r[3] for r in rows)
+    want = set()
+    for leaf in mixing.leaf_budgets(leaves, ["a", "b"], total * 1.2, weights, 2).collect():
+        spent = 0
+        for epoch in (1, 2):
+            for r in sorted((r for r in placed if (r["a"], r["b"]) == (leaf["a"], leaf["b"])), key=lambda r: r[f"d{epoch}"]):
+                if spent < leaf["_budget"]:
+                    want.add((r["doc_id"], epoch))
+                spent += r["n"]
+    out = mixing.mix(docs, ["a", "b"], weights, F.col("n"), 1.2, max_epochs=2, rows_per_slice=50).collect()
+    assert {(r["doc_id"], r["mix_epoch"]) for r in out} == want and len(out) == len(want)
+
+
 def test_mixture_meets_its_budgets(spark, odd):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 4 == 0, "p").otherwise("q").alias("s"))
     out = mixing.mix(docs, ["s"], {"s": {"p": 3, "q": 1}}, F.lit(5), 0.8, max_epochs=2, rows_per_slice=300)
@@ -126,6 +167,12 @@ def test_samples_stay_bounded_when_ids_repeat(spark):
     assert len(fitting_sample(rows, rows, "doc_id", "text", "label", 50)) == 50
 
 
+def test_fitting_texts_are_whole_and_bounded_in_bytes(spark):
+    rows = spark.createDataFrame([(i, "x" * (10 if i else 5000), 1) for i in range(50)], "doc_id long, text string, label int")
+    sample = fitting_sample(rows, rows, "doc_id", "text", "label", 1000, most_bytes=320)
+    assert len(sample) == 32 and set(sample["text"]) == {"x" * 10}
+
+
 def test_languages_are_told_apart(spark, odd):
     rng = np.random.default_rng(2)
     parts = {"en": "the th ing and wh ed", "de": "der sch ung und ei st", "fr": "eau le oi que ent é", "es": "ción el ado que os ñ"}
@@ -137,6 +184,7 @@ def test_languages_are_told_apart(spark, odd):
     assert all((r["l"]["lang"] == "und") == (not re.search("[a-z]", r["text"] or "")) for r in got)
     assert language_id.fit([], []).predict("text") == ("und", 0.0)
     assert language_id.fit(["some text"], ["xx"]).predict("12 ab")[0] == "xx"
+    assert language_id.fit(["some text"], ["xx"]).predict("\u00bd \u00b2 \u2462 _ 7")[0] == "und"  # number signs
 
 
 def test_network_finds_a_mark_anywhere_in_a_text(spark, odd):

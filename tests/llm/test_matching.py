@@ -78,68 +78,97 @@ def test_connected_groups_of_a_long_chain(spark):
     assert got == {**{i: 0 for i in range(1, 201)}, 501: 500, 502: 500}
 
 
-def test_benchmark_items_are_found_with_edits(spark, odd):
+def found_items(spark, docs, items):
+    """(item, edits, word) of every text's items, by its place in ``docs``."""
+    frame = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    table = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.contained_items(frame.repartition(8), table)
+    keyed = frame.select("doc_id", decontamination.text_key(F.col("text")).alias("text_key"))
+    out = defaultdict(list)
+    for r in keyed.join(found, "text_key").collect():
+        out[r["doc_id"]].append((r["item"], r["edits"], r["word"]))
+    return out
+
+
+def test_benchmark_items_match_brute_force(spark):
     rng = np.random.default_rng(2)
-    items = [words(rng, int(n)) for n in rng.integers(15, 60, 60)]
-    docs, want = [], {}
-    for i, item in enumerate(items):
-        edits = i % 4
-        docs.append((i, " ".join(words(rng, 100) + changed(rng, item, edits) + words(rng, 50))))
-        want[i] = i
-    docs += [(1000 + i, " ".join(words(rng, 200))) for i in range(100)]
-    table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)] + [(100, None), (101, ""), (None, "x")],
-                                  "item_id long, text string")
-    found = spark.createDataFrame(docs, "doc_id long, text string").select(
-        "doc_id", decontamination.contained_items(F.col("text"), table).alias("m")).where("size(m) > 0").collect()
-    got = {r["doc_id"]: r["m"][0]["item"] for r in found}
-    assert got.items() <= want.items() and len(got) >= 0.95 * len(want)
-    assert all(i in got for i in want if i % 4 == 0)
-    with_x = odd.select("doc_id", decontamination.contained_items(F.col("text"), table).alias("m")).where("size(m) > 0")
-    assert [(r["doc_id"], [m["item"] for m in r["m"]]) for r in with_x.collect()] == [(7, [None])]
-    nothing = decontamination.contained_items(F.col("text"), table.limit(0))
-    assert odd.where(F.size(nothing) == 0).count() == odd.count()
-
-
-@pytest.mark.parametrize("length", [10, 20, 40])
+    text = lambda n: [f"w{i}" for i in rng.integers(0, 60, n)]
+    items = [text(int(n)) for n in rng.integers(1, 40, 60)]
+    docs = []
+    for item in items:
+        edits = int(rng.integers(0, decontamination.edits_allowed(len(item), 0.8) + 2))
+        docs.append(text(30) + changed(rng, item, min(edits, len(item))) + text(20))
+    want = set()
+    for d, words_of in enumerate(docs):
+        hashes = word_hashes([" ".join(words_of)])[0]
+        for i, item in enumerate(items):
+            own = word_hashes([" ".join(item)])[0]
+            best = decontamination.edits_within(own, hashes, decontamination.edits_allowed(len(own), 0.8))
+            if best:
+                want.add((d, i, best[0]))
+    found = found_items(spark, [" ".join(x) for x in docs], [(i, " ".join(x)) for i, x in enumerate(items)])
+    assert {(d, i, edits) for d, hits in found.items() for i, edits, _ in hits} == want
+
+
+def test_benchmark_items_in_odd_rows(spark, odd):
+    rows = [(100, None), (101, ""), (102, " .,"), (None, "x")]
+    table = spark.createDataFrame(rows, "item_id long, text string")
+    found = decontamination.contained_items(odd, table)
+    hits = odd.join(found, decontamination.text_key(odd["text"]) == found["text_key"]).collect()
+    assert [(r["doc_id"], r["item"]) for r in hits] == [(7, None)]
+    assert decontamination.contained_items(odd, table.limit(0)).count() == 0
+    assert decontamination.contained_items(odd.limit(0), table).count() == 0
+
+
+@pytest.mark.parametrize("length", [5, 10, 20, 40])
 def test_a_passage_at_exactly_the_least_similarity_matches(length):
     item = [f"w{i}" for i in range(length)]
-    passage = [f"new{i}" if i % 5 == 4 else w for i, w in enumerate(item)]
-    index = decontamination.ItemIndex.of(np.array([1]), [" ".join(item)], 0.8)
-    assert index.verify(0, word_hashes([" ".join(passage)])[0], 0) == (length // 5, 0)
-    passage[0] = "new0"
-    assert index.verify(0, word_hashes([" ".join(passage)])[0], 0) is None
+    passage = [f"new{i}" if i % 5 == 3 else w for i, w in enumerate(item)]
+    most = decontamination.edits_allowed(length, 0.8)
+    hashes = lambda x: word_hashes([" ".join(x)])[0]
+    assert decontamination.best_match(hashes(item), hashes(passage), most) == (length // 5, 0)
+    passage[1] = "new"
+    assert decontamination.best_match(hashes(item), hashes(passage), most) is None
+
+
+def test_positions_after_dropped_and_added_words(spark):
+    item = [f"w{i}" for i in range(20)]
+    before = ["x", "y", "z", "q", "r"]
+    passages = [item, item[:3] + item[5:], item[:4] + ["new", "more", "words"] + item[4:], item[1:], item[:-2]]
+    found = found_items(spark, [" ".join(before + p + ["after"] * 9) for p in passages], [(1, " ".join(item))])
+    assert [found[i] for i in range(5)] == [[(1, 0, 5)], [(1, 2, 5)], [(1, 3, 5)], [(1, 1, 5)], [(1, 2, 5)]]
 
 
 def test_short_items_and_items_without_id_are_found(spark):
     rng = np.random.default_rng(8)
     items = [words(rng, 1 + i % 7) for i in range(70)]
-    table = spark.createDataFrame([(2 ** 60 + i if i % 2 else None, " ".join(x)) for i, x in enumerate(items)],
-                                  "item_id long, text string")
-    docs = spark.createDataFrame([(i, " ".join(["before"] * (i % 5) + x + ["after"] * (i % 3))) for i, x in enumerate(items)],
-                                 "doc_id long, text string")
-    for r in docs.select("doc_id", decontamination.contained_items(F.col("text"), table).alias("m")).collect():
-        i = r["doc_id"]
-        assert (2 ** 60 + i if i % 2 else None, 0, i % 5) in [tuple(m) for m in r["m"]]
+    table = [(2 ** 60 + i if i % 2 else None, " ".join(x)) for i, x in enumerate(items)]
+    docs = [" ".join(["before"] * (i % 5) + x + ["after"] * (i % 3)) for i, x in enumerate(items)]
+    found = found_items(spark, docs, table)
+    for i in range(len(items)):
+        assert (2 ** 60 + i if i % 2 else None, 0, i % 5) in found[i]
 
 
 @pytest.mark.parametrize("share", [0.1, 0.2])
-@pytest.mark.parametrize("length", [8, 10, 15, 19, 20, 35, 40, 59, 200])
-def test_edited_passages_of_every_length_are_found(length, share):
-    rng = np.random.default_rng(length)
-    items = [words(rng, length) for _ in range(100)]
-    index = decontamination.ItemIndex.of(np.arange(100), [" ".join(x) for x in items], 0.8)
-    edits = int(share * length + 1e-9)
-    gaps = np.full(edits + 1, (length - edits) // (edits + 1))
-    gaps[:(length - edits) % (edits + 1)] += 1
-    spread = []  # replaced words at even distances leave the shortest whole parts
+def test_edited_passages_of_every_length_are_found(spark, share):
+    rng = np.random.default_rng(int(share * 10))
+    lengths = [n for n in (5, 6, 7, 8, 10, 15, 19, 20, 35, 40, 59, 200) for _ in range(60)] + [1000] * 5 + [5000] * 2
+    items = [words(rng, n) for n in lengths]
+    docs = []
     for item in items:
-        passage = list(item)
+        edits = int(share * len(item) + 1e-9)
+        gaps = np.full(edits + 1, (len(item) - edits) // (edits + 1))
+        gaps[:(len(item) - edits) % (edits + 1)] += 1
+        passage = list(item)  # replaced words at even distances leave the shortest whole parts
         for i in np.cumsum(rng.permutation(gaps)[:-1] + 1) - 1:
             passage[i] = f"new{i}"
-        spread.append(passage)
-    for passages in (spread, [changed(rng, x, edits) for x in items]):
-        found = index.matches([" ".join(words(rng, 50) + x + words(rng, 50)) for x in passages])
-        assert sum(any(m["item"] == i for m in x) for i, x in enumerate(found)) >= 99
+        docs += [" ".join(words(rng, 50) + x + words(rng, 50)) for x in (passage, changed(rng, item, edits))]
+    found = found_items(spark, docs, [(i, " ".join(x)) for i, x in enumerate(items)])
+    missed = defaultdict(int)
+    for d in range(len(docs)):
+        missed[lengths[d // 2]] += d // 2 not in [i for i, _, _ in found[d]]
+    assert all(n <= 1 for n in missed.values()) and sum(missed.values()) <= 4, missed
+    assert missed[1000] == missed[5000] == 0
 
 
 def test_edit_distance_matches_a_plain_table():
@@ -172,6 +201,37 @@ def test_repeated_passages_are_deleted_once(spark, odd):
     assert line_dedup.without_repeated_runs(odd.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_deleted_lines_match_brute_force(spark, seed):
+    """A line goes if it lies in a run of at least 8 words that an earlier place has, line for line."""
+    rng = np.random.default_rng(seed)
+    least = 8
+    line = lambda: " ".join(f"w{i}" for i in rng.integers(0, 9, rng.integers(1, 5)))
+    stock = [line() for _ in range(40)]
+    docs = []
+    for _ in range(60):
+        lines = [line() for _ in range(int(rng.integers(0, 8)))]
+        for _ in range(int(rng.integers(0, 4))):
+            at = int(rng.integers(0, 36))
+            lines += stock[at:at + int(rng.integers(1, 7))] + [line()]
+        docs.append(lines)
+    seen, want = set(), []
+    for lines in docs:
+        gone = set()
+        for i in range(len(lines)):
+            for j in range(i + 1, len(lines) + 1):
+                run = tuple(lines[i:j])
+                if sum(len(x.split()) for x in run) >= least:
+                    if run in seen:
+                        gone |= set(range(i, j))
+                    seen.add(run)
+        want.append([x for i, x in enumerate(lines) if i not in gone])
+    frame = spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(docs)], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_runs(frame, least=least).collect()}
+    assert sum(map(len, want)) < sum(map(len, docs))
+    assert got == {i: "\n".join(x) for i, x in enumerate(want)}
+
+
 def test_archives_give_back_every_payload(spark):
     pages = [(1, "http://a", "<p>é</p>"), (2, "http://b", "<p>é</p>"), (3, None, None), (4, "http://d\r\nX: 1", ""),
              (5, "http://e", "0123456789" * 1000), (6, "u", "WARC/1.1\r\n\r\n"), (6, "u", "WARC/1.1\r\n\r\n")]
