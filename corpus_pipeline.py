@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlens.llm import decontamination, mixing, quality_rules, sharding, similarity
+from pitchlens.llm.columns import fields_of, unused_name
 from pitchlens.llm.queries import SHARDS, TARGET_WEIGHTS, domain, table
+from pitchlens.operators.lookups import bounded_broadcast
 from pitchlens.session import publish
 
 # Share of the tokens that reach mixing which the mixture may use.
@@ -25,7 +27,9 @@ def _columns(docs: DataFrame) -> list:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, judged together with their source."""
-    return quality_rules.assess(docs, into="_quality").where("_quality.kept").select(*_columns(docs))
+    verdict = unused_name(docs, "quality")
+    judged = quality_rules.assess(docs, into=verdict)
+    return judged.where(F.col(verdict)["kept"]).select(*_columns(docs))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,27 +38,30 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Rows are told apart by a stored number, as ids may be missing or repeated; null ids
     count as the largest. Documents without words are similar to nothing and stay.
     """
-    rows = publish(docs.withColumn("_row", F.monotonically_increasing_id()), spark, "numbered-documents")
-    groups = publish(similarity.similar_documents(rows, "_row").where("n_links > 0").select("_row", "class_id"),
+    rows = publish(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")),
+                   spark, "numbered-documents")
+    groups = publish(similarity.similar_documents(rows, "row", "doc.text").where("n_links > 0").select("row", "class_id"),
                      spark, "similar-documents")
-    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("class_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first"))
-    copies = groups.join(first.select("first._row"), "_row", "left_anti").select("_row")
-    return rows.join(publish(copies, spark, "dropped-copies"), "_row", "left_anti").select(*_columns(docs))
+    first = groups.join(rows.select("row", F.col("doc.doc_id").alias("id")), "row").groupBy("class_id").agg(
+        F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first"))
+    copies = groups.join(first.select("first.row"), "row", "left_anti").select("row")
+    return rows.join(publish(copies, spark, "dropped-copies"), "row", "left_anti").select(*fields_of("doc", docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item, not even a slightly changed one."""
-    found = decontamination.contained_items(F.col("text"), table(spark, sf_dir, "benchmark"))
-    return docs.where(F.size(found) == 0)
+    found = decontamination.contained_items(docs, table(spark, sf_dir, "benchmark"))
+    leaking = bounded_broadcast(found.select(F.col("text_key").alias("leaking")).distinct())
+    text = F.coalesce(docs["text"], F.lit(""))
+    return docs.join(leaking, decontamination.text_key(text) == leaking["leaking"], "left_anti")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose tokens follow the target weights as far as the supply allows, each at most once."""
-    mixed = mixing.mix(docs.withColumn("_domain", domain()), ["_domain", "lang", "source"],
-                       {"_domain": TARGET_WEIGHTS["domain"], "lang": TARGET_WEIGHTS["lang"]},
-                       mixing.word_tokens(F.col("text")), budget_share=BUDGET_SHARE)
-    return mixed.select(*_columns(docs))
+    levels = {"domain": domain(), "lang": F.col("lang"), "source": F.col("source")}
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", "text", "lang", "source")
+    mixed = mixing.mix(rows, levels, TARGET_WEIGHTS, mixing.word_tokens(F.col("text")), budget_share=BUDGET_SHARE)
+    return mixed.select(*fields_of("doc", docs))
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
