@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlens.llm.hashing import BASE, mixed, word_hashes
-from pitchlens.llm.parts import bounded_parts
+from pitchlens.llm.parts import bounded_parts, publish_texts
 from pitchlens.operators.lookups import bounded_broadcast
 from pitchlens.session import publish
 
@@ -43,7 +43,7 @@ MOST_WALKS = 8
 LEAST_WALKED = 8  # items with fewer words are looked up by their runs of words
 WORDS_AT_A_TIME = 100_000
 # Places in the bitmap of item keys, as powers of two: at least, and at most (32 MB).
-LEAST_BITS, MOST_BITS = 20, 28
+LEAST_BITS, MOST_BITS = 22, 28
 BROADCAST_BYTES = 32 << 20
 INVERSE = np.uint64(pow(int(BASE), -1, 2 ** 64))
 WALK_KINDS = 64
@@ -230,7 +230,7 @@ def _index(items: DataFrame, item_id: str, item_text: str, similarity: float) ->
 
 def _bitmap(keys: DataFrame, count: int) -> tuple[np.ndarray, int]:
     """Which first bits the keys have, as a bitmap, and the number of these bits."""
-    bits = min(max(LEAST_BITS, count.bit_length() + 6), MOST_BITS)
+    bits = min(max(LEAST_BITS, count.bit_length() + 10), MOST_BITS)
     place = F.shiftrightunsigned("key", 64 - bits) + 1  # places of Spark's bitmaps count from 1
     parts = keys.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bitmap")).toArrow()
@@ -327,16 +327,15 @@ def contained_items(docs: DataFrame, items: DataFrame, text: str = "text", item_
         return spark.createDataFrame([], "text_key string, item long, edits long, word long")
     bitmap, bits = _bitmap(keys, sum(r["count"] for r in about))
     sent = spark.sparkContext.broadcast(bitmap)
-    hits = publish(_hits(texts, sent, bits, {r["kind"] for r in about}, similarity), spark, "benchmark-hits")
+    hits = publish_texts(_hits(texts, sent, bits, {r["kind"] for r in about}, similarity), spark, "benchmark-hits")
     sent.destroy()
     starts = (hits.select("text_key", F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("places").alias("at"))))
               .join(bounded_broadcast(keys, max_bytes=BROADCAST_BYTES), "key")
               .select("text_key", "item", "length", (F.col("at") - F.col("place")).alias("begin")).distinct())
     asked = publish(starts.groupBy("text_key").agg(F.collect_list(F.struct("item", "length", "begin")).alias("asked")),
                     spark, "benchmark-candidates")
-    chosen = texts.join(bounded_broadcast(asked.select("text_key"), max_bytes=BROADCAST_BYTES), "text_key", "left_semi")
-    around = _surroundings(chosen.dropDuplicates(["text_key"]).join(asked, "text_key").select("text_key", "text", "asked"),
-                           similarity)
-    found = _verified(around.join(bounded_broadcast(known, max_bytes=BROADCAST_BYTES), "item"), similarity)
+    chosen = texts.join(bounded_broadcast(asked, max_bytes=BROADCAST_BYTES), "text_key").select("text_key", "text", "asked")
+    around = publish_texts(_surroundings(chosen, similarity), spark, "benchmark-surroundings")
+    found = _verified(around.dropDuplicates(["text_key", "item", "low"]).join(bounded_broadcast(known, max_bytes=BROADCAST_BYTES), "item"), similarity)
     best = found.groupBy("text_key", "number", "item").agg(F.min(F.struct("edits", "word")).alias("best"))
     return publish(best.select("text_key", "item", "best.*"), spark, "benchmark-matches")

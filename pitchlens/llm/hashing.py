@@ -7,7 +7,7 @@ from collections.abc import Sequence
 import numpy as np
 
 # Bytes worked on at a time; the arrays of one step take about 40 times as much.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 BASE = np.uint64(0x9E3779B97F4A7C15)
 IN_WORD = np.zeros(256, bool)
 for low, high in ((48, 58), (97, 123), (128, 256)):  # digits, lower-case letters, non-ASCII text

@@ -7,9 +7,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 
-BYTES = 4 << 20
+from pitchlens.session import publish
+
+BYTES = 1 << 20
 ROWS = 2000
+# Rows that go to a Python worker at a time where they hold whole texts.
+TEXTS_PER_BATCH = 1000
 
 
 def bounded_parts(texts: pa.Array, most_bytes: int = BYTES, most_rows: int = ROWS) -> Iterator[tuple[int, int]]:
@@ -26,3 +31,18 @@ def bounded_parts(texts: pa.Array, most_bytes: int = BYTES, most_rows: int = ROW
         stop = min(max(stop, start + 1), start + most_rows, len(texts))
         yield start, stop - start
         start = stop
+
+
+def publish_texts(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    """``publish`` for a table made from whole texts by Python workers.
+
+    Spark counts the rows of the batches that it sends, not their bytes, and both sides hold a
+    batch in memory, so batches of long texts get fewer rows. The session's setting comes back.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(before), TEXTS_PER_BATCH) if int(before) > 0 else TEXTS_PER_BATCH)
+    try:
+        return publish(df, spark, name)
+    finally:
+        spark.conf.set(setting, before)

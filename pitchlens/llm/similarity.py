@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from pitchlens.llm.hashing import mixed, shingle_hashes, word_hashes
 from pitchlens.llm.groups import connected, whole_groups
-from pitchlens.llm.parts import bounded_parts
+from pitchlens.llm.parts import bounded_parts, publish_texts
 from pitchlens.session import publish
 
 WORDS_PER_SHINGLE = 5
@@ -227,7 +227,7 @@ def similar_documents(df: DataFrame, key: str = "doc_id", text: str = "text",
     """
     spark = df.sparkSession
     bands, rows = bands_and_rows(similarity, recall)
-    all_rows = publish(sketches(df, key, text, bands, rows, size), spark, "sketches")
+    all_rows = publish_texts(sketches(df, key, text, bands, rows, size), spark, "sketches")
     nodes = publish(all_rows.where("node is not null").groupBy("node").agg(
         F.count(F.lit(1)).alias("copies"), F.min("id").alias("least_id"),
         F.min("keys").alias("keys")), spark, "nodes")
@@ -251,7 +251,7 @@ def similar_documents(df: DataFrame, key: str = "doc_id", text: str = "text",
     shingles = (df.select(F.coalesce(F.col(key).cast("long"), no_id).alias("_id"), F.col(text).alias("text"))
                 .join(wanted, "_id", "left_semi").select("text")
                 .mapInArrow(sets, "node long, shingles array<long>").dropDuplicates(["node"]))
-    links = publish(verified(met.join(shingles, "node"), similarity), spark, "links")
+    links = publish_texts(verified(met.join(shingles, "node"), similarity), spark, "links")
     groups = connected(links.where("node <> first").select("node", "first").distinct())
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     labelled = (nodes.select("node", "copies", "least_id").join(counts, "node", "left")
