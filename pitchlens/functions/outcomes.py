@@ -30,13 +30,3 @@ def home_win_binary(result: Column) -> Column:
 def home_win_factor(result: Column) -> Column:
     """'Win' for a home win, else 'No Win'."""
     return F.when(result == F.lit(HOME_WIN), F.lit("Win")).otherwise(F.lit("No Win"))
-
-
-def ordered_level(value: Column, levels: tuple[str, ...]) -> Column:
-    """Keep a value only when it is one of ``levels``; anything else becomes null."""
-    return F.when(value.isin(*levels), value)
-
-
-def level_position(value: Column, levels: tuple[str, ...]) -> Column:
-    """1-based position of a value in its declared level order (0 when absent)."""
-    return F.array_position(F.array(*[F.lit(v) for v in levels]), value).cast("int")

@@ -19,6 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitchlens.operators.lookups import bounded_broadcast
+from pitchlens.session import publish
+
 _NO_DAY = "0001-01-01"
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
@@ -63,6 +66,20 @@ def newest_per_key(history: DataFrame, key: str, date_col: str = "date", order_c
     return newest.select(*[F.col(key) if c == key else F.col(f"_row.`{c}`").alias(c) for c in ordered])
 
 
+def newest_rows(history: DataFrame, key: str, date_col: str = "date", order_col: str = "seq") -> DataFrame:
+    """The whole newest row per ``key``, like :func:`newest_per_key`, for histories with text columns.
+
+    A hashed aggregate over one number picks each entity's newest row; the row itself is then
+    fetched by that number. As long as the entities fit a broadcast, the history is neither
+    sorted nor exchanged.
+    """
+    numbered = history.withColumn("_newest", newest_number(date_col, order_col))
+    best = publish(numbered.groupBy(F.col(key).alias("_entity")).agg(F.max("_newest").alias("_best")),
+                   history.sparkSession, "newest-snapshots")
+    same = numbered[key].eqNullSafe(F.col("_entity")) & (F.col("_newest") == F.col("_best"))
+    return numbered.join(bounded_broadcast(best), same).select(*history.columns).dropDuplicates([key])
+
+
 def newest_day_ties(history: DataFrame, key: str, date_col: str = "date",
                     order_col: str = "seq") -> DataFrame:
     """Per ``key`` with a dated row: how many distinct load orders share its latest day.

@@ -7,9 +7,9 @@ from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pitchlens.functions.outcomes import FACTOR_LEVELS, RESULT_LEVELS
+from pitchlens.operators.columns import select_columns
 from pitchlens.operators.describe import box_outliers, box_statistics, long_values, numeric_summary
 from pitchlens.operators.grouped import level_counts
 from pitchlens.operators.regression import coefficient_table, fit_summary, least_squares
@@ -52,8 +52,7 @@ def table_profile(df: DataFrame, levels: dict[str, tuple[str, ...]] | None = Non
     its row count.
     """
     levels = levels if levels is not None else {"result": RESULT_LEVELS, "home_win_factor": FACTOR_LEVELS}
-    numeric = tuple(f.name for f in df.schema.fields
-                    if isinstance(f.dataType, (T.NumericType,)) and f.name not in levels)
+    numeric = tuple(c for c in select_columns(df, numeric=True).columns if c not in levels)
     text = tuple(f.name for f in df.schema.fields if f.name not in numeric and f.name not in levels)
     parts = []
     if numeric:

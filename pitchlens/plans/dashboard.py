@@ -44,7 +44,7 @@ def outcomes(rows: DataFrame) -> DataFrame:
 
 def size_means(rows: DataFrame) -> DataFrame:
     """Mean height and weight advantage per result, with 2-decimal labels."""
-    return labelled_means(rows, ("height_advantage", "weight_advantage"), fixed_decimals=False)
+    return labelled_means(rows, ("height_advantage", "weight_advantage"))
 
 
 def rating_box(rows: DataFrame) -> DataFrame:

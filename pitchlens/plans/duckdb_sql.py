@@ -249,7 +249,8 @@ long AS (
     SELECT 'diff_pressure' AS measure, result, diff_pressure AS value FROM e
     UNION ALL SELECT 'height_advantage', result, height_advantage FROM m
     UNION ALL SELECT 'rating_advantage', result, rating_advantage FROM m)
-SELECT measure, result, avg(value) AS mean, printf('%.2f', round_even(avg(value), 2) + 0.0) AS label
+SELECT measure, result, avg(value) AS mean, 
+       rtrim(rtrim(printf('%.2f', round_even(avg(value), 2) + 0.0), '0'), '.') AS label
 FROM long WHERE value IS NOT NULL GROUP BY measure, result
 """
 
@@ -387,3 +388,21 @@ SLICE_RATING_BINS_SQL = over_mart("""
         FROM mart WHERE rating_advantage IS NOT NULL GROUP BY 1, 2)
 SELECT bin, home_win_binary, n FROM b WHERE (SELECT sum(n) FROM b) >= 11
 """)
+
+MATCH_CONFLICTS_SQL = """
+WITH slots AS (
+    SELECT id, count(*) > count(DISTINCT player) AS doubled
+    FROM (UNPIVOT (SELECT id, COLUMNS('^(home|away)_player_[0-9]+$') FROM matches)
+          ON COLUMNS(* EXCLUDE (id)) INTO NAME slot VALUE player) GROUP BY id),
+checked AS (
+    SELECT m.id, list_filter([
+        CASE WHEN (home_team_goal IS NULL) <> (away_team_goal IS NULL) OR home_team_goal < 0 OR away_team_goal < 0
+             THEN 'score' END,
+        CASE WHEN home_team_api_id = away_team_api_id THEN 'same_team' END,
+        CASE WHEN l.country_id <> m.country_id THEN 'country' END,
+        CASE WHEN s.doubled THEN 'repeated_player' END,
+        CASE WHEN count(*) OVER (PARTITION BY home_team_api_id, away_team_api_id, CAST(date AS DATE)) > 1
+             THEN 'repeated_fixture' END], lambda x: x IS NOT NULL) AS faults
+    FROM matches m LEFT JOIN league l ON l.id = m.league_id LEFT JOIN slots s ON s.id = m.id)
+SELECT id, faults FROM checked WHERE len(faults) > 0
+"""

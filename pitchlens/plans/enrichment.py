@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pitchlens.functions.outcomes import home_win_binary, home_win_factor, outcome_label
 from pitchlens.operators.lineups import lineup_long, side_means
 from pitchlens.operators.lookups import DEFAULT_BROADCAST_ROWS, attach
-from pitchlens.operators.snapshots import newest_per_key
+from pitchlens.operators.snapshots import newest_per_key, newest_rows
 from pitchlens.sources.tables import MatchSources
 
 # Feature name -> team tactic whose home-minus-away difference it is.
@@ -98,11 +98,15 @@ def with_names(matches: DataFrame, country: DataFrame, league: DataFrame, team:
 
 def latest_team_tactics(team_attributes: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Each team's newest tactical snapshot row."""
+    if columns is None:
+        return newest_rows(team_attributes, "team_api_id")
     return newest_per_key(team_attributes, "team_api_id", columns=columns)
 
 
 def latest_player_ratings(player_attributes: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Each player's newest rating snapshot row."""
+    if columns is None:
+        return newest_rows(player_attributes, "player_api_id")
     return newest_per_key(player_attributes, "player_api_id", columns=columns)
 
 

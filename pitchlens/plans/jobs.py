@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchlens.operators.slices import SliceFilter, slice_rows
 from pitchlens.plans import analysis as an
+from pitchlens.plans import conflicts as cf
 from pitchlens.plans import dashboard as db
 from pitchlens.plans import enrichment as en
 from pitchlens.plans import forecasts as fc
 from pitchlens.plans import forests as fr
 from pitchlens.plans import reports as rp
+from pitchlens.plans import styles as st
 from pitchlens.plans import summaries as su
 from pitchlens.plans.study import study_for
 from pitchlens.session import new_output_path, publish
@@ -171,9 +173,9 @@ def table_shape(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mean_by_outcome(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean pressure difference (enriched), height and rating advantage (mart) per result."""
-    st = _study(spark, source_dir)
-    return su.labelled_means(st.enriched, ("diff_pressure",)).unionByName(
-        su.labelled_means(st.mart, ("height_advantage", "rating_advantage")))
+    study = _study(spark, source_dir)
+    return su.labelled_means(study.enriched, ("diff_pressure",)).unionByName(
+        su.labelled_means(study.mart, ("height_advantage", "rating_advantage")))
 
 
 def rating_advantage_bins(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -205,14 +207,14 @@ def mart_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def boxplot_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Box-plot statistics per result: speed difference (enriched), rating advantage (mart)."""
-    st = _study(spark, source_dir)
-    return an.boxplot_stats(st.enriched, st.mart)
+    study = _study(spark, source_dir)
+    return an.boxplot_stats(study.enriched, study.mart)
 
 
 def boxplot_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Values outside their group's box-plot fences."""
-    st = _study(spark, source_dir)
-    return an.boxplot_outliers(st.enriched, st.mart)
+    study = _study(spark, source_dir)
+    return an.boxplot_outliers(study.enriched, study.mart)
 
 
 def anova_by_outcome(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -293,6 +295,23 @@ def goal_difference_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     return fc.goal_difference_drivers(_study(spark, source_dir).enriched)
 
 
+def biggest_upsets(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
+    """The matches whose result most contradicts what the seven-feature model expected."""
+    return fc.biggest_upsets(_study(spark, source_dir).enriched, n)
+
+
+def style_change_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether a team's results change with its playing style, or differ only between teams."""
+    return st.style_change_effects(_study(spark, source_dir).sources)
+
+
+def match_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matches that contradict themselves or another record, set aside from the clean ones."""
+    sources = _study(spark, source_dir).sources
+    faulty, _ = cf.quarantine(sources.matches, sources.league)
+    return faulty.select("id", "faults")
+
+
 # ---- one slice of the mart --------------------------------------------------------------------
 # Each slice job takes the five optional filters; None, 'Todos' or 'Todas' switch one off,
 # so with no arguments the slice is the whole mart.
@@ -373,8 +392,8 @@ def forest_base3_gini_importance(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def forest_base3_confusion(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Held-out confusion matrix and class errors of the BASE3 forest."""
-    return fr.holdout_confusion(_study(spark, source_dir), "base3")
+    """Confusion matrix and class errors of the BASE3 forest on rows its trees were not fitted on."""
+    return fr.left_out_confusion(_study(spark, source_dir), "base3")
 
 
 def forest_full7_gini_importance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -383,13 +402,18 @@ def forest_full7_gini_importance(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def forest_full7_confusion(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Held-out confusion matrix and class errors of the FULL7 forest."""
-    return fr.holdout_confusion(_study(spark, source_dir), "full7")
+    """Confusion matrix and class errors of the FULL7 forest on rows its trees were not fitted on."""
+    return fr.left_out_confusion(_study(spark, source_dir), "full7")
 
 
 def forest_full7_permutation_importance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Held-out accuracy lost when each FULL7 feature is shuffled."""
-    return fr.holdout_permutation(_study(spark, source_dir), "full7")
+    """Accuracy lost on unseen rows when each FULL7 feature is shuffled."""
+    return fr.left_out_permutation(_study(spark, source_dir), "full7")
+
+
+def forest_depth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How deep the FULL7 forest's trees must grow before its importances settle."""
+    return fr.settling_depth(_study(spark, source_dir))
 
 
 def league_forest_importance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -400,9 +424,9 @@ def league_forest_importance(spark: SparkSession, source_dir: str) -> DataFrame:
 def slice_forest_importance(spark: SparkSession, source_dir: str, country=None, league=None,
                             home_team=None, away_team=None, result=None, features=None) -> DataFrame:
     """A forest refitted on one slice and chosen features, ranked by Gini importance."""
-    st = _study(spark, source_dir)
+    study = _study(spark, source_dir)
     flt = SliceFilter(country, league, home_team, away_team, result)
-    rows = slice_rows(fr.mart_rows_with_id(st), flt)
+    rows = slice_rows(fr.mart_rows_with_id(study), flt)
     return fr.forest_importance(rows, fr.spec_for(db.menu_features(features)))
 
 

@@ -73,10 +73,10 @@ def batch_outputs(study: MatchStudy) -> dict[str, Callable[[], DataFrame]]:
         "ols_full7_coefficients": lambda: an.ols_coefficients(e(), en.FULL7),
         "ols_full7_fit_summary": lambda: an.ols_fit_summary(e(), en.FULL7),
         "forest_base3_gini_importance": lambda: fr.gini(study, "base3"),
-        "forest_base3_confusion": lambda: fr.holdout_confusion(study, "base3"),
+        "forest_base3_confusion": lambda: fr.left_out_confusion(study, "base3"),
         "forest_full7_gini_importance": lambda: fr.gini(study, "full7"),
-        "forest_full7_confusion": lambda: fr.holdout_confusion(study, "full7"),
-        "forest_full7_permutation_importance": lambda: fr.holdout_permutation(study, "full7"),
+        "forest_full7_confusion": lambda: fr.left_out_confusion(study, "full7"),
+        "forest_full7_permutation_importance": lambda: fr.left_out_permutation(study, "full7"),
         "filter_choices": lambda: su.filter_choices(m()),
         "team_name_choices": lambda: su.team_name_choices(m()),
     }

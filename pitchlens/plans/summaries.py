@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlens.functions.numeric import fixed_text, short_text
+from pitchlens.functions.numeric import short_text
 from pitchlens.functions.outcomes import FACTOR_LEVELS, RESULT_LEVELS
 from pitchlens.operators.grouped import count_by, level_counts, means_by
 from pitchlens.operators.ranking import global_positions
@@ -99,17 +99,14 @@ def long_measures(df: DataFrame, measures: tuple[str, ...], keys: tuple[str, ...
     return long if keep_nulls else long.where(F.col("value").isNotNull())
 
 
-def labelled_means(df: DataFrame, measures: tuple[str, ...], keys: tuple[str, ...] = ("result",),
-                   fixed_decimals: bool = True) -> DataFrame:
+def labelled_means(df: DataFrame, measures: tuple[str, ...], keys: tuple[str, ...] = ("result",)) -> DataFrame:
     """Per (measure, keys) with a non-null value: the mean and a 2-decimal text label.
 
-    Groups with only nulls have no row. ``fixed_decimals`` writes '0.10'
-    rather than '0.1'.
+    Groups with only nulls have no row. Labels have no trailing zeros.
     """
     means = (long_measures(df, measures, keys).groupBy("measure", *keys)
              .agg(F.avg("value").alias("mean")))
-    label = fixed_text(F.col("mean"), 2) if fixed_decimals else short_text(F.col("mean"), 2)
-    return means.select("measure", *keys, "mean", label.alias("label"))
+    return means.select("measure", *keys, "mean", short_text(F.col("mean"), 2).alias("label"))
 
 
 def table_shapes(enriched: DataFrame, tables: dict[str, tuple[tuple[str, ...], Column]]) -> DataFrame:

@@ -12,10 +12,7 @@ from pitchlens.sources.tables import MatchSources
 
 
 def column_report(sources: MatchSources) -> DataFrame:
-    """Rows, nulls, range of numbers and length of text per table and column; one scan per table.
-
-    Spaces and tabs around text don't count, and text that is then empty or ``NA`` is missing.
-    """
+    """Rows, nulls, range of numbers and length of text per table and column; one scan per table."""
     none = F.lit(None).cast("double")
     parts = []
     for name, df in sources.tables.items():
@@ -24,8 +21,6 @@ def column_report(sources: MatchSources) -> DataFrame:
             value = F.col(f"`{field.name}`")
             low, high, length = none, none, F.lit(None).cast("bigint")
             if isinstance(field.dataType, T.StringType):
-                trimmed = F.btrim(value, F.lit(" \t"))
-                value = F.when(~trimmed.isin("", "NA"), trimmed)
                 aggs.append(F.coalesce(F.sum(F.length(value)), F.lit(0)).cast("bigint").alias(f"length{i}"))
                 length = F.col(f"length{i}")
             elif isinstance(field.dataType, T.NumericType):

@@ -39,7 +39,7 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "country": _schema(("id", L), ("name", S)),
     "league": _schema(("id", L), ("country_id", L), ("name", S)),
-    "team": _schema(("id", L), ("team_api_id", L), ("team_fifa_api_id", L),
+    "team": _schema(("id", L), ("team_api_id", L), ("team_fifa_api_id", D),
                     ("team_long_name", S), ("team_short_name", S)),
     "team_attributes": _schema(("seq", L), ("team_fifa_api_id", D), ("team_api_id", L), ("date", TS),
                                *[(c, D) for c in TEAM_TACTICS], ("buildUpPlaySpeedClass", S)),
@@ -120,7 +120,7 @@ def _to_double(c: Column) -> Column:
 def conform(value: Column, source: T.DataType, target: T.DataType) -> Column:
     """Cast one source column to its declared type without raising on dirty values."""
     if isinstance(source, T.StringType):
-        text = F.when(F.trim(value) == "", F.lit(None)).otherwise(F.trim(value))
+        text = F.nullif(F.trim(value), F.lit(""))
         if isinstance(target, T.StringType):
             return value
         if isinstance(target, (T.LongType, T.IntegerType)):
@@ -139,7 +139,7 @@ def conform(value: Column, source: T.DataType, target: T.DataType) -> Column:
     return value.try_cast(target)
 
 
-def _read(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+def read_source(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     reader = spark.read.format(fmt)
     if fmt == "csv":
         # Every field is read as text and cast by name afterwards: a supplied CSV
@@ -151,8 +151,14 @@ def _read(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     return reader.load(path)
 
 
-def _bind(name: str, raw: DataFrame, blank_is_null: bool = False) -> DataFrame:
-    """The declared columns of a table. Text stays as stored, but a blank CSV field is a missing one."""
+def delivered_text(value: Column, missing: tuple[str, ...] = ("", "NA")) -> Column:
+    """A CSV field without the spaces and tabs around it; null if it then says that nothing is there."""
+    trimmed = F.btrim(value, F.lit(" \t"))
+    return F.when(~trimmed.isin(*missing), trimmed)
+
+
+def _bind(name: str, raw: DataFrame, from_csv: bool = False) -> DataFrame:
+    """The declared columns of a table. Text stays as stored; CSV fields lose their padding."""
     schema = TABLE_SCHEMAS[name]
     present = {f.name: f.dataType for f in raw.schema.fields}
     absent = [c for c in REQUIRED_COLUMNS[name] if c not in present]
@@ -162,8 +168,8 @@ def _bind(name: str, raw: DataFrame, blank_is_null: bool = False) -> DataFrame:
     for fld in schema.fields:
         if fld.name in present:
             value = F.col(f"`{fld.name}`")
-            if blank_is_null:
-                value = F.when(F.trim(value) != "", value)
+            if from_csv:
+                value = delivered_text(value)
             columns.append(conform(value, present[fld.name], fld.dataType).alias(fld.name))
         else:
             columns.append(F.lit(None).cast(fld.dataType).alias(fld.name))
@@ -184,7 +190,7 @@ def load_sources(spark: SparkSession, root: str, fmt: str = "parquet",
     for name in tables:
         path = f"{base}/{file_names.get(name, f'{name}.{fmt}')}"
         try:
-            raw[name] = _read(spark, path, fmt)
+            raw[name] = read_source(spark, path, fmt)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 missing.append(name)

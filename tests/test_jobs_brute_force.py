@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from support import duck, scale_dir
+from pitchlens.functions.distributions import t_two_sided_value
 from pitchlens.plans import duckdb_sql as q
 from pitchlens.plans import jobs
 from pitchlens.plans.enrichment import FULL7, MENU9
@@ -112,8 +113,6 @@ def test_league_correlation_matches_numpy(spark, frames):
            jobs.league_correlation_full9(spark, scale_dir(SF)).collect()}
     for (c, lg), part in mart.groupby(["country_name", "league_name"]):
         complete = part[cols].dropna().astype(float)
-        if complete.empty:
-            continue
         corr = np.corrcoef(complete.to_numpy().T) if len(complete) >= 2 else None
         for i, a in enumerate(cols):
             for j, b in enumerate(cols):
@@ -187,3 +186,55 @@ def test_league_forests_cover_eligible_leagues(spark):
         assert sorted(part["rank"]) == list(range(1, len(FULL7) + 1))
         assert part.importance_share.sum() == pytest.approx(1.0)
         assert (part.importance_share >= 0).all()
+
+
+def test_upsets_match_pandas(spark, frames):
+    enriched, _ = frames
+    beta, *_ = _lstsq(enriched, FULL7)
+    rows = enriched.dropna(subset=[*FULL7, "home_team_goal", "away_team_goal"])
+    chance = beta[0] + rows[list(FULL7)].astype(float).to_numpy() @ beta[1:]
+    surprise = np.abs(chance - rows["home_win_binary"])
+    want = rows.assign(surprise=surprise.round(9)).sort_values(["surprise", "id"], ascending=[False, True]).head(50)
+    got = jobs.biggest_upsets(spark, scale_dir(SF), n=50).orderBy("rank").collect()
+    assert [r["rank"] for r in got] == list(range(1, 51)) and [r.id for r in got] == want["id"].tolist()
+    assert [r.surprise for r in got] == pytest.approx(want["surprise"].tolist(), abs=1e-8)
+    first = jobs.biggest_upsets(spark, scale_dir(SF)).orderBy("rank").collect()
+    assert [r.id for r in first] == [r.id for r in got[:20]]
+
+
+def test_style_effects_match_a_fit_with_a_term_per_team(spark):
+    con = duck(scale_dir("sf0.001"))
+    sides = con.execute("""
+        WITH sides AS (
+            SELECT home_team_api_id AS team, home_team_goal - away_team_goal AS margin, CAST(date AS DATE) AS day FROM matches
+            UNION ALL SELECT away_team_api_id, away_team_goal - home_team_goal, CAST(date AS DATE) FROM matches),
+        daily AS (SELECT team_api_id, CAST(date AS DATE) AS day, min_by(COLUMNS('^(build.*(Speed|Passing)|chance.*ing|defence.*)$'), seq)
+                  FROM team_attributes WHERE date IS NOT NULL GROUP BY 1, 2)
+        SELECT s.team, s.margin, d.* FROM sides s JOIN daily d ON d.team_api_id = s.team AND d.day = (
+            SELECT max(x.day) FROM daily x WHERE x.team_api_id = s.team AND x.day < s.day)
+        WHERE s.margin IS NOT NULL""").df()
+    got = {r["style"]: r for r in jobs.style_change_effects(spark, scale_dir("sf0.001")).collect()}
+    assert len(got) == 7
+    for style, r in got.items():
+        column = next(c for c in sides.columns if style in c)
+        part = sides[["team", "margin", column]].dropna().astype(float)
+        x, y = part[column].to_numpy(), part["margin"].to_numpy()
+        teams = pd.get_dummies(part["team"]).to_numpy(float)
+        design = np.column_stack([x, teams])
+        beta, *_ = np.linalg.lstsq(design, y, rcond=None)
+        assert r["n"] == len(part) and r["changed_teams"] == (part.groupby("team")[column].nunique() > 1).sum()
+        assert r["overall_slope"] == pytest.approx(np.polyfit(x, y, 1)[0], rel=1e-6)
+        assert r["within_slope"] == pytest.approx(beta[0], rel=1e-6, abs=1e-12)
+        freedom = len(part) - teams.shape[1] - 1
+        rest = y - design @ beta
+        t = beta[0] / np.sqrt(rest @ rest / freedom * np.linalg.pinv(design.T @ design)[0, 0])
+        assert r["within_p_value"] == pytest.approx(t_two_sided_value(t, freedom), rel=1e-6)
+
+
+def test_quarantined_and_clean_matches_are_all_matches(spark):
+    from pitchlens.plans.conflicts import quarantine
+    from pitchlens.sources.tables import load_sources
+    sources = load_sources(spark, scale_dir("sf0.001"))
+    faulty, clean = quarantine(sources.matches, sources.league)
+    both = faulty.drop("faults").unionAll(clean)
+    assert faulty.count() and both.exceptAll(sources.matches).count() == 0 and both.count() == sources.matches.count()

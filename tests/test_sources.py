@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitchlens.sources.tables import MissingSourcesError, TABLE_NAMES, load_sources, source_shapes
 
@@ -71,6 +72,39 @@ def test_csv_round_trip_gives_the_same_enriched_table(spark):
          .csv(f"{folder}/{name}.csv"))
     csv = load_sources(spark, folder, fmt="csv")
     a, b = enrich(parquet), enrich(csv)
+    # Text read from CSV loses its padding.
+    a = a.withColumns({f.name: F.btrim(F.col(f.name), F.lit(" \t")) for f in a.schema if f.dataType.simpleString() == "string"})
     assert a.schema == b.schema
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.count() == parquet.matches.count()
+
+
+def test_padded_csv_names_join_and_filter(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    _minimal_tables(folder)
+    _write(folder, "country", 'name,id\n" Eltor\t",1\n')
+    _write(folder, "league", "id,country_id,name\n10,1, Liga Uno \n11,1,\t\n12,1, NA\n")
+    from pitchlens.plans.study import MatchStudy
+    study = MatchStudy(spark, folder, fmt="csv")
+    assert [r.name for r in study.sources.league.orderBy("id").collect()] == ["Liga Uno", None, None]
+    assert study.mart.where("country_name = 'Eltor' and league_name = 'Liga Uno'").count() == 1
+
+
+def test_undeclared_csv_columns_get_the_type_of_all_their_values(spark):
+    from pitchlens.sources.discovery import column_types, read_undeclared
+    from pitchlens.sources.tables import read_source
+
+    folder = tempfile.mkdtemp(prefix="csv-")
+    _write(folder, "found", "whole,real,day,word,none,mixed,big,part\n"
+           "673.0,1.5,2010-01-01,a, ,1,9223372036854775807,2012-01-01\n"
+           "NA,-Infinity,2010-01-02 10:00:00, a ,NA,x,1,2012\n"
+           "1.0E3,1.50,NaN,A,NaN,2,9223372036854775808,NA\n"
+           "673, .5 ,2010-1-1,12d,,2,1,NA\n")
+    rows = {r.column_name: (r.position, r.data_type, r.nulls, r.distinct_values)
+            for r in column_types(read_source(spark, f"{folder}/found.csv", "csv"), "found").collect()}
+    assert rows == {"whole": (1, "BIGINT", 1, 2), "real": (2, "DOUBLE", 0, 3), "day": (3, "TIMESTAMP", 1, 2),
+                    "word": (4, "STRING", 0, 3), "none": (5, "STRING", 4, 0), "mixed": (6, "STRING", 0, 3),
+                    "big": (7, "DOUBLE", 0, 2), "part": (8, "STRING", 2, 2)}
+    table = read_undeclared(spark, f"{folder}/found.csv")
+    assert dict(table.dtypes)["whole"] == "bigint" and dict(table.dtypes)["day"] == "timestamp_ntz"
+    assert [r.whole for r in table.collect()] == [673, None, 1000, 673]
