@@ -108,8 +108,9 @@ def mix(df: DataFrame, levels: Sequence[str] | Mapping[str, Column], weights: Ma
         rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Choose documents so that the groups' tokens follow ``weights``.
 
-    ``levels`` names the columns of the tree from the top, or maps names to expressions, ``weights`` gives the weights of
-    their values, and ``budget_share`` is the budget as a share of all tokens of ``df``.
+    ``levels`` names the columns of the tree from the top, or maps names to expressions.
+    ``weights`` gives the weights of their values, and ``budget_share`` is the budget as a
+    share of all tokens of ``df``.
     Returns the columns of ``df`` with ``mix_epoch`` (from 1) and ``mix_tokens``; a document
     appears once per epoch that takes it. Columns of ``df`` with these two names are replaced.
     """
