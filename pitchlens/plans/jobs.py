@@ -17,6 +17,7 @@ from pitchlens.plans import enrichment as en
 from pitchlens.plans import forecasts as fc
 from pitchlens.plans import forests as fr
 from pitchlens.plans import reports as rp
+from pitchlens.plans import strengths as sg
 from pitchlens.plans import styles as st
 from pitchlens.plans import summaries as su
 from pitchlens.plans.study import study_for
@@ -305,6 +306,11 @@ def style_change_effects(spark: SparkSession, source_dir: str) -> DataFrame:
     return st.style_change_effects(_study(spark, source_dir).sources)
 
 
+def team_strengths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every team's strength per season, allowing for its opponents and for playing at home."""
+    return sg.team_strengths(_study(spark, source_dir).sources)
+
+
 def match_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Matches that contradict themselves or another record, set aside from the clean ones."""
     sources = _study(spark, source_dir).sources
