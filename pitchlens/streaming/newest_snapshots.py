@@ -22,6 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitchlens.operators.snapshots import newest_per_key, newest_rank
 
+# Files that are already there are taken in batches of about this size. Every batch has a fixed
+# cost for its state and its checkpoint, so a batch per file takes long for many small files.
+BATCH_BYTES = 1 << 30
+
 
 def as_glob(path: str) -> str:
     """``path`` as a glob matching exactly that name, so a single file can be streamed too.
@@ -34,10 +38,13 @@ def as_glob(path: str) -> str:
 
 
 def snapshot_stream(spark: SparkSession, source: str, schema: T.StructType,
-                    files_per_batch: int = 1) -> DataFrame:
-    """A stream of snapshot rows from the Parquet files at ``source`` (a file, a folder or a glob)."""
-    rows = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source))
+                    files_per_batch: int | None = None) -> DataFrame:
+    """A stream of snapshot rows from the Parquet files at ``source`` (a file, a folder or a glob).
+
+    A batch takes ``files_per_batch`` files, or files of about ``BATCH_BYTES`` if that is None.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    rows = spark.readStream.schema(schema).option(*limit).parquet(source)
     return rows.select(*[F.nanvl(F.col(f.name), F.lit(None).cast("double")).alias(f.name)
                          if isinstance(f.dataType, T.DoubleType) else F.col(f.name)
                          for f in schema.fields])
@@ -52,7 +59,7 @@ def newest_state(stream: DataFrame, key: str, date_col: str = "date", order_col:
 
 
 def start_newest_snapshots(spark: SparkSession, source: str, schema: T.StructType, key: str,
-                           changes: str, checkpoint: str, files_per_batch: int = 1,
+                           changes: str, checkpoint: str, files_per_batch: int | None = None,
                            available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start the stream; changed entities of batch ``b`` land in ``<changes>/batch=<b>``."""
     state = newest_state(snapshot_stream(spark, source, schema, files_per_batch), key)
