@@ -7,6 +7,7 @@ import io
 import re
 
 from support import scale_dir
+from pitchlens.operators.lineups import LINEUPS_PER_TASK, side_means, together
 from pitchlens.plans import enrichment as en
 from pitchlens.plans import jobs
 from pitchlens.plans.study import study_for
@@ -49,3 +50,11 @@ def test_statistics_stay_on_the_jvm(spark):
         plan = plan_of(job(spark, scale_dir("sf0.01")))
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_tasks_average_few_lineups_however_many_there_are(spark):
+    slots = spark.range(0, 1000).selectExpr("id % 100 AS id", "'home' AS side", "1 AS overall_rating")
+    dealt = together(slots, lineups=5_000_000)
+    assert dealt.rdd.getNumPartitions() == 5_000_000 // LINEUPS_PER_TASK
+    means = side_means(dealt, {"rating": "overall_rating"})
+    assert means.count() == 100 and plan_of(means).count("Exchange hashpartitioning") <= 1
