@@ -52,6 +52,11 @@ def test_statistics_stay_on_the_jvm(spark):
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_slots_meet_profiles_unsorted(spark):
+    plan = plan_of(jobs.lineup_slots_long(spark, scale_dir("sf0.01")))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_tasks_average_few_lineups_however_many_there_are(spark):
     slots = spark.range(0, 1000).selectExpr("id % 100 AS id", "'home' AS side", "1 AS overall_rating")
     dealt = together(slots, lineups=5_000_000)
