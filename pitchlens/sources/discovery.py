@@ -12,13 +12,21 @@ from pitchlens.sources.tables import delivered_text, read_source
 
 MISSING = ("", "NA", "NaN")
 NUMBER = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))$"
+# Most whole numbers look like this, and no number holds any of these.
+PLAIN_WHOLE = r"^[+-]?[0-9]{1,18}(\.0*)?\z"
+NEVER_IN_NUMBER = r"[A-DF-Za-df-z:]|[0-9]-"
 DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T].*)?$"
 
 
 def whole_number(value: Column) -> Column:
-    """The text as a BIGINT if it is a whole number within 64 bits (``673.0`` is one), else null."""
+    """The text as a BIGINT if it is a whole number within 64 bits (``673.0`` is one), else null.
+
+    Casts to decimals are slow, and slower where they fail, so only unusual numbers go through them.
+    """
     exact, near = value.try_cast("decimal(38,10)"), value.try_cast("double")
-    return F.when((exact == F.floor(exact)) & (near == F.rint(near)), exact.try_cast("bigint"))
+    return (F.when(value.rlike(PLAIN_WHOLE), F.substring_index(value, ".", 1).try_cast("bigint"))
+            .when(value.rlike(NEVER_IN_NUMBER), F.lit(None).cast("bigint"))
+            .when((exact == F.floor(exact)) & (near == F.rint(near)), exact.try_cast("bigint")))
 
 
 FITS = {"BIGINT": lambda v: whole_number(v).isNotNull(), "DOUBLE": lambda v: v.rlike(NUMBER),
@@ -27,21 +35,25 @@ CASTS = {"BIGINT": whole_number, "DOUBLE": lambda v: v.try_cast("double") + F.li
          "TIMESTAMP": lambda v: v.try_cast("timestamp_ntz"), "STRING": lambda v: v}
 
 
-def column_types(df: DataFrame, name: str) -> DataFrame:
-    """One row per column of a table of text: its position, type, missing and different values.
+def different_fields(df: DataFrame) -> DataFrame:
+    """(at, value, times): the different fields of each column of a table of text, cleaned, and how often each comes.
 
-    Equal values are counted in every task before they are exchanged, and each different value
-    is looked at once.
+    Equal fields are counted in every task before they are exchanged, and only different ones are cleaned.
     """
-    spark = df.sparkSession
     long = df.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("at"), delivered_text(F.col(f"`{c}`"), MISSING).alias("value"))
-        for i, c in enumerate(df.columns)])))
-    values = publish(long.groupBy("at", "value").agg(F.count(F.lit(1)).alias("times")), spark, "csv-values")
+        F.struct(F.lit(i).alias("at"), F.col(f"`{c}`").alias("field")) for i, c in enumerate(df.columns)])))
+    fields = long.groupBy("at", "field").agg(F.count(F.lit(1)).alias("times"))
+    return fields.select("at", delivered_text(F.col("field"), MISSING).alias("value"), "times")
+
+
+def column_types(df: DataFrame, name: str) -> DataFrame:
+    """One row per column of a table of text: its position, type, missing and different values."""
+    spark = df.sparkSession
+    values = publish(different_fields(df), spark, "csv-values")
     value = F.col("value")
     found = {r["at"]: r for r in values.groupBy("at").agg(
         F.count(value).alias("known"), F.sum(F.when(value.isNull(), F.col("times"))).alias("nulls"),
-        *[F.count_if(value.isNotNull() & ~fits(value)).alias(kind) for kind, fits in FITS.items()]).collect()}
+        *[F.count(F.when(value.isNotNull() & ~fits(value), 1)).alias(kind) for kind, fits in FITS.items()]).collect()}
     kinds = {at: next((k for k in FITS if r["known"] and not r[k]), "STRING") for at, r in found.items()}
     typed = F.lit(None).cast("string")
     for kind, cast in CASTS.items():

@@ -108,3 +108,22 @@ def test_undeclared_csv_columns_get_the_type_of_all_their_values(spark):
     table = read_undeclared(spark, f"{folder}/found.csv")
     assert dict(table.dtypes)["whole"] == "bigint" and dict(table.dtypes)["day"] == "timestamp_ntz"
     assert [r.whole for r in table.collect()] == [673, None, 1000, 673]
+
+
+def test_equal_csv_fields_are_counted_before_they_are_cleaned(spark):
+    from pitchlens.sources.discovery import different_fields
+
+    found = different_fields(spark.createDataFrame([(" 5",), ("5",), ("5",), ("NA ",)], "a string"))
+    assert sorted(((r.value or "", r.times) for r in found.collect())) == [("", 1), ("5", 1), ("5", 2)]
+    below = found._jdf.queryExecution().optimizedPlan().toString().split("Aggregate", 1)[1].split("\n", 1)[1]
+    assert "trim" not in below
+
+
+def test_whole_numbers_are_told_apart_at_their_limits(spark):
+    from pitchlens.sources.discovery import whole_number
+
+    texts = {"+5": 5, "-0": 0, "673.": 673, "673.5": None, "5d": None, "1e3": 1000, "1e-3": None, "-": None, "": None,
+             "999999999999999999.00": 10 ** 18 - 1, "-9223372036854775808": -2 ** 63, "9223372036854775808": None,
+             "2008-08-17": None, "12:30": None, "000000000000000000005": 5}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", whole_number(F.col("text")).alias("n"))
+    assert {r.text: r.n for r in rows.collect()} == texts
